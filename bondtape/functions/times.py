@@ -43,8 +43,8 @@ def parse_date_text(col: Column | str) -> Column:
     """A date from ``YYYYMMDD`` or ``YYYY-MM-DD`` text; NULL when it is neither or not a real day."""
     c = _c(col)
     return (
-        F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
-        .when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+        F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+        .when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
     )
 
 
@@ -63,4 +63,4 @@ def file_date_from_name(name_col: Column | str, stem: str) -> Column:
     base = F.regexp_extract(_c(name_col), r"([^/]*)$", 1)
     pattern = "(?i)^" + stem.replace("-", r"\-") + r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.txt$"
     text = F.regexp_extract(base, pattern, 1)
-    return F.when(text != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))

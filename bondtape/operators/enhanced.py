@@ -357,3 +357,76 @@ def agency_without_commission(transactions: DataFrame) -> DataFrame:
     capacity = F.when(F.col("rpt_side_cd") == "B", F.col("buy_cpcty_cd")).otherwise(F.col("sell_cpcty_cd"))
     drop = (capacity == "A") & (F.col("cntra_mp_id") == "C") & (F.col("cmsn_trd") == "N")
     return transactions.filter(~drop)
+
+
+def chain_roots(reports: DataFrame, checkpoint, cutover: dt.date = CUTOVER) -> DataFrame:
+    """Follow each correction back through earlier corrections to the message it finally replaces.
+
+    Links are the distinct (bond, number, amended number) of pre-cutover corrections, whatever
+    their execution time. A number that heads two different links is ambiguous, and a walk that
+    meets one, or comes back to a number, gives NULL root and depth. The walk uses pointer
+    jumping: each round replaces every open pointer by its target's pointer, doubling the
+    distance covered, so a chain of length L needs about log2(L) rounds of one join each. A walk
+    longer than the bond's number of links must have looped. ``checkpoint`` cuts the lineage
+    after each round (``DataFrame.checkpoint`` on the shared folder).
+    """
+    w = _pre(reports, cutover).filter(F.col("trc_st") == "W")
+    links = w.select("cusip_id", "msg_seq_nb", "orig_msg_seq_nb").distinct()
+    heads = links.groupBy("cusip_id", "msg_seq_nb").agg(
+        F.count(F.lit(1)).alias("_n_targets"), F.max("orig_msg_seq_nb").alias("_target")
+    )
+    n_links = links.groupBy("cusip_id").agg(F.count(F.lit(1)).alias("_n_links"))
+    head_keys = heads.select(
+        "cusip_id", F.col("msg_seq_nb").alias("_target"), (F.col("_n_targets") > 1).alias("_ambiguous")
+    )
+    state = (
+        heads.join(head_keys, ["cusip_id", "_target"], "left")
+        .join(n_links, "cusip_id")
+        .select(
+            "cusip_id", "msg_seq_nb", "_target", "_n_links",
+            F.lit(1).alias("_depth"),
+            F.when(F.col("_n_targets") > 1, "null")
+            .when(F.col("_ambiguous"), "null")
+            .when(F.col("_ambiguous").isNull(), "done")
+            .otherwise("open")
+            .alias("_status"),
+        )
+    )
+    state = checkpoint(state)
+    while state.filter(F.col("_status") == "open").limit(1).count() > 0:
+        nxt = state.select(
+            "cusip_id",
+            F.col("msg_seq_nb").alias("_target"),
+            F.col("_target").alias("_t2"),
+            F.col("_depth").alias("_d2"),
+            F.col("_status").alias("_s2"),
+        )
+        jumped = state.join(nxt, ["cusip_id", "_target"], "left")
+        is_open = F.col("_status") == "open"
+        depth = F.when(is_open, F.col("_depth") + F.col("_d2")).otherwise(F.col("_depth"))
+        status = (
+            F.when(~is_open, F.col("_status"))
+            .when(F.col("_s2") == "null", "null")
+            .when(depth > F.col("_n_links"), "null")
+            .otherwise(F.col("_s2"))
+        )
+        state = checkpoint(
+            jumped.select(
+                "cusip_id", "msg_seq_nb",
+                F.when(is_open, F.col("_t2")).otherwise(F.col("_target")).alias("_target"),
+                "_n_links", depth.alias("_depth"), status.alias("_status"),
+            )
+        )
+    done = F.col("_status") == "done"
+    roots = state.select(
+        "cusip_id", "msg_seq_nb",
+        F.when(done, F.col("_target")).alias("root_msg_seq_nb"),
+        F.when(done, F.col("_depth")).cast("int").alias("depth"),
+    )
+    trades = _pre(reports, cutover).filter(F.col("trc_st") == "T").select(
+        "cusip_id", F.col("msg_seq_nb").alias("root_msg_seq_nb"), F.lit(True).alias("_is_trade")
+    ).distinct()
+    return roots.join(trades, ["cusip_id", "root_msg_seq_nb"], "left").select(
+        "cusip_id", "msg_seq_nb", "root_msg_seq_nb", "depth",
+        F.coalesce(F.col("_is_trade"), F.lit(False)).alias("root_is_trade"),
+    )

@@ -16,7 +16,8 @@ from bondtape.operators import prices
 from bondtape.operators.daily import PANEL_COLUMNS, eligible
 from bondtape.operators.daily import daily_vwap as vwap_panel
 from bondtape.sources.calendar import bounded_broadcast, day_offsets, trading_calendar
-from bondtape.sources.stage import ensure_stage, job_folder
+from bondtape.sources.csv_files import export_sorted_csv, read_panel_csv
+from bondtape.sources.stage import checkpoint_root, ensure_stage, is_complete, job_folder
 from bondtape.sources.tables import ENHANCED, enhanced_reports, read_table
 
 JOB = "enhanced"
@@ -285,3 +286,36 @@ def settlement_lag_filter(spark: SparkSession, root: str) -> DataFrame:
 def trading_day_offsets(spark: SparkSession, root: str) -> DataFrame:
     """For every calendar date, the fourth trading day before and after it."""
     return day_offsets(trading_calendar(spark, root), 4)
+
+
+def correction_chain_roots(spark: SparkSession, root: str) -> DataFrame:
+    """Each pre-cutover correction traced back to the message its chain finally replaces."""
+    checkpoint_root(spark)
+    return ops.chain_roots(enhanced_reports(spark, root), lambda df: df.checkpoint(eager=True))
+
+
+def panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """The daily panel as one comma-separated file with a header, sorted by bond and date.
+
+    The sort runs in parallel (range partitions written as ordered parts); the parts are then
+    joined into the one delivered file. Returns the file read back.
+    """
+    folder = _folder(spark, root)
+    target = f"{folder}/trace_daily_clean.csv"
+    if not is_complete(spark, f"{folder}/csv_export"):
+        export_sorted_csv(spark, enhanced_daily_panel(spark, root), ["cusip_id", "trd_exctn_dt"], f"{folder}/csv_export", target)
+    return read_panel_csv(spark, target)
+
+
+def transactions_from_reports(reports: DataFrame) -> DataFrame:
+    """Reconciled, deduplicated transactions of typed reports, without saving a stage."""
+    post = ops.post_reconciled(reports).select(*ops.TRANSACTION_COLUMNS)
+    applied = ops.apply_corrections(ops.pre_cancelled(reports), ops.resolve_corrections(reports))
+    pre = ops.remove_pre_reversals(applied).select(*ops.TRANSACTION_COLUMNS)
+    return ops.dedup_interdealer(post.unionByName(pre)).select(*ops.TRANSACTION_COLUMNS)
+
+
+def panel_from_reports(reports: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The daily panel of typed reports: reconcile, screen prices, aggregate; nothing saved."""
+    kept = prices.drop_price_spikes(transactions_from_reports(reports), TIEBREAK)
+    return panel_from_filtered(prices.drop_median_outliers(kept, calendar)).select(*PANEL_COLUMNS)

@@ -94,10 +94,12 @@ def conform(df: DataFrame, schema: dict[str, str]) -> DataFrame:
 
 
 def typed_reports(df: DataFrame, schema: dict[str, str], time_cols: tuple[str, ...]) -> DataFrame:
-    """Blank codes, NaN to NULL, text times to seconds since midnight."""
-    text_times = {c: "string" for c in time_cols}
-    out = blank_all_text(conform(df, {**schema, **text_times}), keep_null=time_cols)
-    return out.withColumns({c: parse_time_seconds(F.col(c)) for c in time_cols})
+    """Blank codes, NaN to NULL, text times to seconds since midnight (int times kept as they are)."""
+    present = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    parsed = {c for c in time_cols if present.get(c) == "int"}
+    times = {c: ("int" if c in parsed else "string") for c in time_cols}
+    out = blank_all_text(conform(df, {**schema, **times}), keep_null=time_cols)
+    return out.withColumns({c: parse_time_seconds(F.col(c)) for c in time_cols if c not in parsed})
 
 
 def enhanced_reports(spark: SparkSession, root: str) -> DataFrame:
