@@ -100,13 +100,19 @@ def panel_batch(raw: DataFrame, out_dir: str, batch_id: int, calendar: DataFrame
         .partitionBy("_bucket")
         .parquet(f"{out_dir}/panel")
     )
-    _drop_emptied_buckets(spark, out_dir, touched, panel)
+    _drop_emptied_buckets(spark, out_dir, touched)
 
 
-def _drop_emptied_buckets(spark: SparkSession, out_dir: str, touched: DataFrame, panel: DataFrame) -> None:
-    """Remove panel partitions this job wrote earlier whose bonds now have no bond-day at all."""
-    still = {r[0] for r in panel.select(_bucket().alias("b")).distinct().collect()}
-    emptied = [r[0] for r in touched.collect() if r[0] not in still]
+def _drop_emptied_buckets(spark: SparkSession, out_dir: str, touched: DataFrame) -> None:
+    """Remove panel partitions this job wrote earlier whose bonds now have no bond-day at all.
+
+    Dynamic overwrite replaces only partitions that receive rows; a touched bucket whose bonds
+    all vanished receives none, so its old partition is removed here. At most one id per
+    bucket reaches the driver.
+    """
+    written = spark.read.parquet(f"{out_dir}/panel").select("_bucket").distinct()
+    stale = touched.join(written, "_bucket", "left_anti")
+    emptied = [r[0] for r in stale.collect()]
     if not emptied:
         return
     jvm = spark.sparkContext._jvm
