@@ -93,26 +93,27 @@ def panel_batch(raw: DataFrame, out_dir: str, batch_id: int, calendar: DataFrame
     touched = spark.read.parquet(f"{out_dir}/reports/batch_id={batch_id}").select("_bucket").distinct()
     affected = log.join(F.broadcast(touched), "_bucket", "left_semi").drop("_bucket")
     panel = panel_of(typed_reports(affected, ENHANCED_SCHEMA, TIME_COLUMNS), calendar)
-    (
-        panel.withColumn("_bucket", _bucket())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(f"{out_dir}/panel")
-    )
-    _drop_emptied_buckets(spark, out_dir, touched)
-
-
-def _drop_emptied_buckets(spark: SparkSession, out_dir: str, touched: DataFrame) -> None:
-    """Remove panel partitions this job wrote earlier whose bonds now have no bond-day at all.
+    panel = panel.withColumn("_bucket", _bucket()).persist()
+    try:
+        (
+            panel.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(f"{out_dir}/panel")
+        )
+        _drop_emptied_buckets(spark, out_dir, touched, panel.select("_bucket").distinct())
+    finally:
+        panel.unpersist()
+
+
+def _drop_emptied_buckets(spark: SparkSession, out_dir: str, touched: DataFrame, present: DataFrame) -> None:
+    """Remove panel partitions of touched buckets whose bonds now have no bond-day at all.
 
     Dynamic overwrite replaces only partitions that receive rows; a touched bucket whose bonds
     all vanished receives none, so its old partition is removed here. At most one id per
     bucket reaches the driver.
     """
-    written = spark.read.parquet(f"{out_dir}/panel").select("_bucket").distinct()
-    stale = touched.join(written, "_bucket", "left_anti")
-    emptied = [r[0] for r in stale.collect()]
+    emptied = [r[0] for r in touched.join(present, "_bucket", "left_anti").collect()]
     if not emptied:
         return
     jvm = spark.sparkContext._jvm
