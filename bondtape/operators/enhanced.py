@@ -214,10 +214,14 @@ def resolve_corrections(reports: DataFrame, cutover: dt.date = CUTOVER, multi_pa
             F.max(F.when(F.col("flag") == "msg", F.col("number"))).alias("last_nb"),
             F.max(F.when(F.col("flag") == "omsg", F.col("number"))).alias("root_nb"),
         )
+        .withColumn("direct", F.lit(False))
     )
     direct_rule = (F.col("n_ends") > 2) if multi_pair else (F.col("napp") > 1)
     direct = ends.filter((F.col("flag") == "msg") & direct_rule).select(
-        *CHAIN_KEY, F.col("number").alias("last_nb"), F.lit(None).cast("bigint").alias("root_nb")
+        *CHAIN_KEY,
+        F.col("number").alias("last_nb"),
+        F.lit(None).cast("bigint").alias("root_nb"),
+        F.lit(True).alias("direct"),
     )
     pairs = single.unionByName(direct)
     p = pairs.select(
@@ -226,6 +230,7 @@ def resolve_corrections(reports: DataFrame, cutover: dt.date = CUTOVER, multi_pa
         F.col("trd_exctn_tm").alias("_p_tm"),
         F.col("last_nb").alias("_p_last"),
         F.col("root_nb").alias("_p_root"),
+        F.col("direct").alias("_p_direct"),
     )
     cond = (
         (w["cusip_id"] == p["_p_cusip"])
@@ -234,7 +239,7 @@ def resolve_corrections(reports: DataFrame, cutover: dt.date = CUTOVER, multi_pa
         & (w["msg_seq_nb"] == p["_p_last"])
     )
     resolved = w.join(p, cond, "inner").withColumn(
-        "orig_msg_seq_nb", F.coalesce(F.col("_p_root"), F.col("orig_msg_seq_nb"))
+        "orig_msg_seq_nb", F.when(F.col("_p_direct"), F.col("orig_msg_seq_nb")).otherwise(F.col("_p_root"))
     )
     return resolved.select(*w.columns).distinct()
 
