@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 LOCKED_IN = ("Y", "G", "Q")
 NON_DEALER = ("C", "A")
 
-# Order of one bond's trades; a mirror follows its original.
-ACADEMIC_TIEBREAK = [F.col("rec_ct_nb").asc_nulls_last(), F.col("is_mirror").asc(), F.col("era").asc()]
+def academic_tiebreak() -> list[F.Column]:
+    """Order of one bond's trades after date and time: record number, a mirror after its original."""
+    return [F.col("rec_ct_nb").asc_nulls_last(), F.col("is_mirror").asc(), F.col("era").asc()]
 
 
 def is_wash() -> F.Column:
@@ -61,7 +62,7 @@ def _dealer_frame(dealer_rows: DataFrame) -> DataFrame:
     seller = F.when(is_buy, F.col("cntra_party_id")).otherwise(F.col("rptg_party_id"))
     frame = dealer_rows.filter(side.isin("B", "S")).withColumns({"_buyer": buyer, "_seller": seller, "_is_buy": is_buy})
     trade = ["cusip_id", "trd_exctn_dt", "rptd_pr", "entrd_vol_qt", "_buyer", "_seller"]
-    order = [F.col("_is_buy").asc(), F.col("trd_exctn_tm").asc_nulls_last(), *ACADEMIC_TIEBREAK]
+    order = [F.col("_is_buy").asc(), F.col("trd_exctn_tm").asc_nulls_last(), *academic_tiebreak()]
     return frame.withColumns(
         {
             "_k": F.row_number().over(Window.partitionBy(*trade).orderBy(*order)),

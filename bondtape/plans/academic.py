@@ -83,7 +83,7 @@ def dedup_stage(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
 
 def price_filtered(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
     """Deduplicated trades after the spike filter and both median bands, with the medians."""
-    tiebreak = parties.ACADEMIC_TIEBREAK
+    tiebreak = parties.academic_tiebreak()
     kept = prices.drop_price_spikes(dedup_stage(spark, inp), tiebreak)
     return prices.drop_median_outliers(kept, inp.calendar)
 

@@ -21,7 +21,11 @@ from bondtape.sources.stage import checkpoint_root, ensure_stage, is_complete, j
 from bondtape.sources.tables import ENHANCED, enhanced_reports, read_table
 
 JOB = "enhanced"
-TIEBREAK = [F.col("msg_seq_nb").asc_nulls_last()]
+
+
+def tiebreak() -> list:
+    """Order of one bond's trades after date and time: message number."""
+    return [F.col("msg_seq_nb").asc_nulls_last()]
 
 
 def _folder(spark: SparkSession, root: str) -> str:
@@ -142,7 +146,7 @@ def enhanced_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def price_change_series(spark: SparkSession, root: str) -> DataFrame:
     """Trade-to-trade price change per bond across days, with its lag and lead."""
-    changed = prices.price_changes(transactions_stage(spark, root), TIEBREAK)
+    changed = prices.price_changes(transactions_stage(spark, root), tiebreak())
     return changed.select(
         "msg_seq_nb", "cusip_id", "trd_exctn_dt", "trd_exctn_tm", "rptd_pr",
         "price_change", "price_change_lag", "price_change_lead",
@@ -150,7 +154,7 @@ def price_change_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _spike_kept(spark: SparkSession, root: str) -> DataFrame:
-    return prices.drop_price_spikes(transactions_stage(spark, root), TIEBREAK)
+    return prices.drop_price_spikes(transactions_stage(spark, root), tiebreak())
 
 
 def price_spike_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +193,7 @@ def price_filtered_stage(spark: SparkSession, root: str) -> DataFrame:
 def price_filter_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows in, rows each price filter removes, rows out."""
     tx = transactions_stage(spark, root)
-    changed = prices.price_changes(tx, TIEBREAK).withColumn(
+    changed = prices.price_changes(tx, tiebreak()).withColumn(
         "_spike", F.coalesce(prices.spike_flag(), F.lit(False))
     )
     counts = changed.agg(
@@ -317,5 +321,5 @@ def transactions_from_reports(reports: DataFrame) -> DataFrame:
 
 def panel_from_reports(reports: DataFrame, calendar: DataFrame) -> DataFrame:
     """The daily panel of typed reports: reconcile, screen prices, aggregate; nothing saved."""
-    kept = prices.drop_price_spikes(transactions_from_reports(reports), TIEBREAK)
+    kept = prices.drop_price_spikes(transactions_from_reports(reports), tiebreak())
     return panel_from_filtered(prices.drop_median_outliers(kept, calendar)).select(*PANEL_COLUMNS)
