@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondtape.functions import resolve_give_up, timestamp_at
+from bondtape.operators.matching import terms_key
 from bondtape.sources.tables import CUTOVER
 
 # Columns of a reconciled Academic transaction, both eras.
@@ -201,25 +202,29 @@ def _reversal_frame(pre: DataFrame, post: DataFrame, cutover: dt.date, match_dea
         {c: F.lit(None).cast("string") for c in TRADE_ONLY_COLUMNS}
     ).withColumn("_is_rev", F.lit(True))
     ts = timestamp_at("trd_rpt_dt", "trd_rpt_tm")
-    frame = trades.unionByName(revs).withColumn("_ts", ts).repartition(*MATCH_TERMS)
+    frame = (
+        trades.unionByName(revs)
+        .withColumns({"_ts": ts, "_tk": terms_key(MATCH_TERMS)})
+        .repartition("_tk")
+    )
     is_rev = F.col("_is_rev")
     order = [F.col(c).asc_nulls_last() for c in ("_ts", "exctn_tm", "rec_ct_nb")]
     frame = frame.withColumn(
-        "_seq", F.row_number().over(Window.partitionBy(*NUMBER_GROUP, "_is_rev").orderBy(*order))
+        "_seq", F.row_number().over(Window.partitionBy("_tk", *NUMBER_GROUP, "_is_rev").orderBy(*order))
     )
-    pair_key = [*MATCH_TERMS, *(["rptg_mkt_mp_id"] if match_dealer else []), "_seq"]
+    pair_key = ["_tk", *MATCH_TERMS, *(["rptg_mkt_mp_id"] if match_dealer else []), "_seq"]
     pair = Window.partitionBy(*pair_key)
     frame = frame.withColumns(
         {
             "_latest_rev_ts": F.max(F.when(is_rev, F.col("_ts"))).over(pair),
             "_earliest_trade_ts": F.min(F.when(~is_rev, F.col("_ts"))).over(pair),
             "_kth_trades": F.count_if(~is_rev).over(pair),
-            "_term_trades": F.count_if(~is_rev).over(Window.partitionBy(*MATCH_TERMS)),
+            "_term_trades": F.count_if(~is_rev).over(Window.partitionBy("_tk", *MATCH_TERMS)),
         }
     )
     paired = ~is_rev & F.coalesce(F.col("_latest_rev_ts") >= F.col("_ts"), F.lit(False))
     frame = frame.withColumn("_paired", paired)
-    return frame.withColumn("_removed", F.max("_paired").over(Window.partitionBy(*REMOVAL_KEYS)))
+    return frame.withColumn("_removed", F.max("_paired").over(Window.partitionBy("_tk", *REMOVAL_KEYS)))
 
 
 def reversal_pairs(pre: DataFrame, post: DataFrame, cutover: dt.date = CUTOVER, match_dealer: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondtape.operators.matching import anti_join, nulls_last, semi_join
+from bondtape.operators.matching import anti_join, nulls_last, semi_join, terms_key
 from bondtape.sources.tables import CUTOVER
 
 # Columns of a pre-cutover message as the pre-era steps report them.
@@ -274,12 +274,12 @@ def _numbered_reversals(applied: DataFrame) -> DataFrame:
     asof = F.col("asof_cd")
     frame = (
         applied.filter(asof.isin("", "A", "R"))
-        .withColumn("_is_rev", asof == "R")
-        .repartition(*REVERSAL_MATCH)
+        .withColumns({"_is_rev": asof == "R", "_tk": terms_key(REVERSAL_MATCH)})
+        .repartition("_tk")
     )
-    numbering = Window.partitionBy(*REVERSAL_GROUP, "_is_rev").orderBy(*nulls_last(*REVERSAL_ORDER))
+    numbering = Window.partitionBy("_tk", *REVERSAL_GROUP, "_is_rev").orderBy(*nulls_last(*REVERSAL_ORDER))
     frame = frame.withColumn("_seq", F.row_number().over(numbering))
-    matching = Window.partitionBy(*REVERSAL_MATCH, "_seq")
+    matching = Window.partitionBy("_tk", *REVERSAL_MATCH, "_seq")
     return frame.withColumns(
         {
             "_n_rev": F.count_if(F.col("_is_rev")).over(matching),
@@ -296,7 +296,7 @@ def remove_pre_reversals(applied: DataFrame) -> DataFrame:
     numbered = _numbered_reversals(applied)
     return (
         numbered.filter(~F.col("_is_rev") & (F.col("_n_rev") == 0))
-        .drop("_is_rev", "_seq", "_n_rev", "_n_trade")
+        .drop("_is_rev", "_tk", "_seq", "_n_rev", "_n_trade")
     )
 
 

@@ -66,3 +66,14 @@ def number_occurrences(df: DataFrame, partition: Sequence[str], order: Sequence[
     """Number otherwise identical reports 1..n so they can be matched one to one."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))
+
+
+def terms_key(cols: Sequence[str]) -> Column:
+    """A bigint hash of match terms, to hash-partition a table once for several windows.
+
+    Windows over double-valued keys partition on normalised floats, which a plain
+    ``repartition`` on the raw columns does not satisfy. Leading every window with this key
+    (which the terms determine, so groups are unchanged) and repartitioning on it lets all the
+    windows share one shuffle. Adding 0.0 maps -0.0 to 0.0, as grouping does.
+    """
+    return F.xxhash64(*[F.col(c) + F.lit(0.0) if c in ("rptd_pr", "entrd_vol_qt") else F.col(c) for c in cols])
