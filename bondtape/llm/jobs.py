@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondtape.llm import packing, prefix_encoding, quality_rules, token_counts, url_filter
+from bondtape.llm import (
+    language_model, near_duplicates, nearest, packing, prefix_encoding, quality_classifier, quality_rules, token_counts, url_filter,
+)
 from bondtape.llm.pieces import BYTE_LEVEL_SPLIT
 from bondtape.sources.tables import read_table
 
@@ -50,3 +52,31 @@ def document_encodings(spark: SparkSession, root: str) -> DataFrame:
 def document_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """The quality rules' counts and verdict for every document."""
     return quality_rules.judged(read_table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "rules.*")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, from labels of two thirds of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality_classifier.train(docs, read_table(spark, root, "labels").where(~held_out))
+    scores = quality_classifier.with_scores(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probabilities of every document under a model that learns from four fifths of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = language_model.train(docs.where(~held_out))
+    scores = language_model.score_texts(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return nearest.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
