@@ -7,6 +7,8 @@ very short or repeats itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,53 +35,67 @@ def line_fails(line: Column, max_separators: int = 3, max_loud: float = 0.1) ->
     return (_count(line, SEPARATORS) >= max_separators) | (_count(line, LOUD) > max_loud * F.length(line)) | boilerplate
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` or its lambdas refer to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _repeated_words(windows: Column) -> Column:
     """How many words lie in a window whose hash occurs twice or more."""
-    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
-    def covered(s: Column) -> Column:
-        # s is bound once here; its neighbours in sorted order are the equal windows
-        again = F.filter(s, lambda x, j: F.coalesce(x.h == F.get(s, j - 1).h, F.lit(False)) | F.coalesce(x.h == F.get(s, j + 1).h, F.lit(False)))
+    def covered(placed: Column) -> Column:
+        # In sorted order, equal windows are neighbours.
+        same = lambda x, j: F.coalesce(x.h == F.get(placed, j).h, F.lit(False))
+        again = F.filter(placed, lambda x, j: same(x, j - 1) | same(x, j + 1))
         return F.size(F.array_distinct(F.flatten(F.transform(again, lambda x: F.array(x.i, x.i + 1, x.i + 2)))))
 
-    counted = F.get(F.transform(F.array(placed), covered), 0)
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(counted)
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_with(placed, covered))
 
 
-def judged(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, min_left: float = 0.5) -> DataFrame:
-    """Adds the struct column ``rules`` to ``docs``; no other column is touched.
+def _word_counts(words: Column) -> Column:
+    window = lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))
+    windows = F.slice(F.transform(words, window), 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return F.struct(F.size(words).alias("n_words"), _with(windows, _repeated_words).alias("n_repeat_words"))
+
+
+def _line_counts(lines: Column) -> Column:
+    length = lambda part: F.aggregate(part, F.lit(0).cast("long"), lambda n, line: n + F.length(line))
+    left = F.try_divide(length(F.filter(lines, lambda line: ~line_fails(line))), length(lines))
+    return F.struct((F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"), F.coalesce(left, F.lit(0.0)).alias("text_left"))
+
+
+def verdict(text: Column, min_words: int = 50, max_repeated: float = 0.5, min_left: float = 0.5) -> Column:
+    """The counts and the verdict for a text, as one struct.
 
     Its fields: n_words, word_chars (code points in words), n_symbols, n_dup_lines, n_repeat_words
     (words in three-word windows that occur again in the text), text_left (share of the text in lines
     that pass), base_failed (under ``min_words`` words, or over ``max_repeated`` of them repeated) and
     kept. Windows are compared by 64-bit hashes. A null or empty text has no words and is not kept.
-    Rows are judged one by one, so repeated rows and null ids change nothing. A column named ``rules``
-    is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce(text, F.lit(""))
+    words = F.array_remove(F.split(text, r"[ \t-\r]", -1), "")
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0)
-    row = docs.drop("rules").select(
-        F.struct("*").alias("doc"),
-        F.array_remove(F.split(text, r"[ \t-\r]", -1), "").alias("words"),
-        lines.alias("lines"),
-        F.length(F.translate(text, SPACES, "")).alias("word_chars"),
-        _count(text, SYMBOLS).alias("n_symbols"),
-    )
-    # The index lookups need the words as a column of its own, computed once per row.
-    windows = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
-    row = row.withColumns({"n_words": F.size("words"), "windows": F.slice(windows, 1, F.greatest(F.size("words") - 2, F.lit(0)))})
-    length = lambda part: F.aggregate(part, F.lit(0).cast("long"), lambda n, line: n + F.length(line))
-    passing = F.filter("lines", lambda line: ~line_fails(line))
-    row = row.select(
-        "doc", "n_words", "word_chars", "n_symbols",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        _repeated_words(F.col("windows")).alias("n_repeat_words"),
-        F.coalesce(F.try_divide(length(passing), length(F.col("lines"))), F.lit(0.0)).alias("text_left"),
-    )
-    counts = [F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    kept = ~failed & (F.col("text_left") >= min_left)
-    return row.select("doc.*", F.struct(*counts, "text_left", failed.alias("base_failed"), kept.alias("kept")).alias("rules"))
+
+    def judge(c: Column) -> Column:
+        failed = (c.w.n_words < min_words) | (c.w.n_repeat_words > max_repeated * c.w.n_words)
+        counts = {"n_words": c.w.n_words, "word_chars": c.chars, "n_symbols": c.symbols, "n_dup_lines": c.l.n_dup_lines, "n_repeat_words": c.w.n_repeat_words}
+        return F.struct(
+            *(n.cast("long").alias(name) for name, n in counts.items()),
+            c.l.text_left.alias("text_left"), failed.alias("base_failed"), (~failed & (c.l.text_left >= min_left)).alias("kept"),
+        )
+
+    chars = F.length(F.translate(text, SPACES, ""))
+    parts = F.struct(_with(words, _word_counts).alias("w"), _with(lines, _line_counts).alias("l"), chars.alias("chars"), _count(text, SYMBOLS).alias("symbols"))
+    return _with(parts, judge)
+
+
+def judged(docs: DataFrame) -> DataFrame:
+    """Adds the verdict on the column text as the struct column ``rules``, replaced if present.
+
+    Rows are judged one by one, so repeated rows and null ids change nothing.
+    """
+    return docs.withColumn("rules", verdict(F.col("text")))
 
 
 def clean_lines(text: Column) -> Column:
