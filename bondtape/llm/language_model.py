@@ -51,7 +51,7 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _class_memo(classes: dict[bytes, int]) -> Memo:
-    return Memo(lambda w: bytes([classes[w] if w in classes else _ending(w)]))
+    return Memo(lambda w: bytes([classes[w] if w in classes else _ending(w)]), 1 << 16)
 
 
 def _class_ids(words: list[bytes], memo: Memo) -> np.ndarray:

@@ -17,6 +17,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
+# With none of these in a text, each of its spaces and line ends stands alone between visible characters.
+_UNEVEN = ("  ", "\n\n", " \n", "\n ", "\0", *"\t\x0b\x0c\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B)))
+
 # Characters on which all Unicode versions agree: Latin letters, digits, punctuation.
 SETTLED = re.compile(r"[\x00-\u012f\u0131-\u024f]*")
 
@@ -46,6 +49,13 @@ class Memo(dict):
         return value
 
 
+def cut(text: str) -> list[str]:
+    """The pieces of a text: white space, then visible characters up to the next white space."""
+    if any(u in text for u in _UNEVEN):
+        return PIECE.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") if text else []
+
+
 def byte_letters() -> dict[int, str]:
     """The printable letter by which byte-level vocabularies write each byte."""
     letters = sorted(pre_tokenizers.ByteLevel.alphabet())

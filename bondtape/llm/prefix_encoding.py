@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondtape.llm.pieces import PIECE, Memo, in_batches
+from bondtape.llm.pieces import Memo, cut, in_batches
 
 _NEVER = 1 << 32  # above every rank
 _NOTHING = _NEVER  # what stands before the first token
@@ -144,7 +144,7 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
+        return b"".join(map(self.pieces.__getitem__, cut(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bondtape.llm.pieces import BYTE_LEVEL_SPLIT, PIECE, SETTLED, Memo, byte_letters, special_tokens, splitter
+from bondtape.llm.pieces import BYTE_LEVEL_SPLIT, SETTLED, Memo, byte_letters, cut, special_tokens, splitter
 
 
 class TokenCounter:
@@ -43,7 +43,7 @@ class TokenCounter:
     def count(self, text: str) -> int:
         """The number of tokens of a text."""
         parts = self.special.split(text)
-        return len(parts) // 2 + sum(sum(map(self.pieces.__getitem__, PIECE.findall(p))) for p in parts[::2])
+        return len(parts) // 2 + sum(sum(map(self.pieces.__getitem__, cut(p))) for p in parts[::2])
 
 
 @functools.lru_cache(maxsize=1)
