@@ -18,13 +18,14 @@ from bondtape.operators import academic as ops
 from bondtape.operators import parties, prices
 from bondtape.operators.daily import academic_sample_flags, academic_samples, notional
 from bondtape.sources.calendar import trading_calendar
-from bondtape.sources.stage import ensure_stage, job_folder
+from bondtape.sources.stage import ensure_stage, job_folder, restart_folder
 from bondtape.sources.tables import (
     academic_post_reports,
     academic_post_reports_from,
     academic_pre_reports,
     academic_pre_reports_from,
     read_table,
+    ACADEMIC_POST,
     ACADEMIC_PRE,
 )
 from bondtape.functions import parse_time_seconds, timestamp_at
@@ -37,8 +38,8 @@ STAGE_COLUMNS = [*ops.TRANSACTION_COLUMNS, "is_mirror"]
 class AcademicInputs:
     """Typed report tables of both eras, the calendar, and the folder for this job's stages."""
 
-    pre: DataFrame
-    post: DataFrame
+    pre: DataFrame | None  # None in a restart from saved transactions
+    post: DataFrame | None
     calendar: DataFrame
     folder: str
 
@@ -201,10 +202,14 @@ def academic_daily_panels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def academic_restart_from_stage(spark: SparkSession, root: str) -> DataFrame:
-    """Finish the job from the saved transactions stage (rebuilt first if left incomplete)."""
-    inp = inputs_from_tables(spark, root)
-    transactions_stage(spark, inp)
-    return daily_panels(spark, inp)
+    """Finish the job from the saved transactions stage, without the report tables.
+
+    The tables are read only if the stage was left incomplete or they have changed since.
+    """
+    folder = restart_folder(spark, root, JOB, "transactions", (ACADEMIC_PRE, ACADEMIC_POST))
+    if folder is None:
+        return academic_daily_panels(spark, root)
+    return daily_panels(spark, AcademicInputs(None, None, trading_calendar(spark, root), folder))
 
 
 def customer_side_price_spread(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from bondtape.operators.daily import PANEL_COLUMNS, eligible
 from bondtape.operators.daily import daily_vwap as vwap_panel
 from bondtape.sources.calendar import bounded_broadcast, day_offsets, trading_calendar
 from bondtape.sources.csv_files import export_sorted_csv, read_panel_csv
-from bondtape.sources.stage import checkpoint_root, ensure_stage, is_complete, job_folder
+from bondtape.sources.stage import checkpoint_root, ensure_stage, job_folder, load_stage, path_exists, restart_folder
 from bondtape.sources.tables import ENHANCED, enhanced_reports, read_table
 
 JOB = "enhanced"
@@ -242,9 +242,19 @@ def enhanced_daily_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enhanced_restart_from_stage(spark: SparkSession, root: str) -> DataFrame:
-    """Finish the job from the saved transactions stage (rebuilt first if left incomplete)."""
-    transactions_stage(spark, root)
-    return enhanced_daily_panel(spark, root)
+    """Finish the job from the saved transactions stage, without the report table.
+
+    The table is read only if the stage was left incomplete or the table has changed since.
+    """
+    folder = restart_folder(spark, root, JOB, "transactions", (ENHANCED,))
+    if folder is None:
+        return enhanced_daily_panel(spark, root)
+
+    def build() -> DataFrame:
+        kept = prices.drop_price_spikes(load_stage(spark, f"{folder}/transactions"), tiebreak())
+        return panel_from_filtered(prices.drop_median_outliers(kept, trading_calendar(spark, root)))
+
+    return ensure_stage(spark, f"{folder}/daily_panel", build).select(*PANEL_COLUMNS)
 
 
 def bond_daily_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -305,8 +315,8 @@ def panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
     joined into the one delivered file. Returns the file read back.
     """
     folder = _folder(spark, root)
-    target = f"{folder}/trace_daily_clean.csv"
-    if not is_complete(spark, f"{folder}/csv_export"):
+    target = f"{folder}/enhanced_daily_panel.csv"
+    if not path_exists(spark, target):
         export_sorted_csv(spark, enhanced_daily_panel(spark, root), ["cusip_id", "trd_exctn_dt"], f"{folder}/csv_export", target)
     return read_panel_csv(spark, target)
 

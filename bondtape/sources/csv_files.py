@@ -52,10 +52,8 @@ def _join_parts(spark: SparkSession, parts_dir: str, target: str, header: str) -
                 stream.close()
     finally:
         out.close()
-    final = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(target)):
+        raise FileExistsError(target)
 
 
 def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A stage is a Parquet folder. Spark's file committer writes the ``_SUCCESS`` marker only after every
 task has committed, so a folder without it was left by a stopped run and is rebuilt, never read.
-Stages live in the shared folder the cluster names in ``spark.checkpoint.dir``; each input folder
-gets its own subfolder, so jobs over different inputs never mix.
+Stages live in the shared folder the cluster names in ``spark.checkpoint.dir``. Each state of an input
+folder gets its own subfolder, so jobs over different inputs never mix, and changed tables are read anew.
 """
 
 from __future__ import annotations
@@ -44,10 +44,46 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def found_paths(spark: SparkSession, pattern: str) -> list:
+    """File-system entries that match ``pattern``."""
+    p, fs = _hadoop_path(spark, pattern)
+    return list(fs.globStatus(p) or [])
+
+
+def _tag(text: str) -> str:
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
+
+
+def inputs_state(spark: SparkSession, root: str) -> str:
+    """A fingerprint of the table files in ``root``: their names, sizes and modification times."""
+    lines = []
+    for table in found_paths(spark, f"{root.rstrip('/')}/*.parquet"):
+        _, fs = _hadoop_path(spark, root)
+        files = fs.listFiles(table.getPath(), True)
+        while files.hasNext():
+            f = files.next()
+            lines.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return _tag("\n".join(sorted(lines)))
+
+
 def job_folder(spark: SparkSession, root: str, job: str) -> str:
-    """The folder for one job's stages over the input tables in ``root``."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/bondtape/{tag}/{job}"
+    """The folder for one job's stages over the input tables in ``root``, as they are now."""
+    return f"{checkpoint_root(spark)}/bondtape/{_tag(root.rstrip('/'))}/{inputs_state(spark, root)}/{job}"
+
+
+def restart_folder(spark: SparkSession, root: str, job: str, stage: str, tables: tuple[str, ...]) -> str | None:
+    """The job folder whose saved ``stage`` a restart can go on from; None if it must be built.
+
+    That is the one of the present tables. If ``tables`` are no longer all there, it is the one saved last.
+    """
+    folder = job_folder(spark, root, job)
+    if is_complete(spark, f"{folder}/{stage}"):
+        return folder
+    if all(path_exists(spark, f"{root.rstrip('/')}/{t}.parquet") for t in tables):
+        return None
+    saved = found_paths(spark, f"{checkpoint_root(spark)}/bondtape/{_tag(root.rstrip('/'))}/*/{job}/{stage}/_SUCCESS")
+    last = max(saved, key=lambda s: s.getModificationTime(), default=None)
+    return last and last.getPath().getParent().getParent().toString()
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

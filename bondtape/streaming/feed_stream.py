@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondtape.sources import feed
-from bondtape.sources.stage import path_exists
+from bondtape.sources.stage import found_paths
 
 LINE_SCHEMA = "file_name string, line_no int, line string"
 
@@ -24,7 +24,7 @@ STREAM_COLUMNS = {
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
+    if not found_paths(spark, f"{path}/batch_id=*/_SUCCESS"):  # a stopped first batch leaves a folder without data
         return None
     return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
 
