@@ -107,7 +107,8 @@ def fit_classes(triples: np.ndarray, n: np.ndarray, dims: int = 40, steps: int =
     """Trains the log-bilinear model; returns log10 P(class | context) by context and class.
 
     Each step tells ``batch`` observed triples from ``noise`` classes drawn by their frequency, with
-    Adam updates. Without triples all classes are equally likely.
+    Adam updates. The less text there is, the more the plain shares of the classes count; without triples
+    all classes are equally likely.
     """
     rng = np.random.default_rng(11)
     target = triples % CLASSES
@@ -141,12 +142,13 @@ def fit_classes(triples: np.ndarray, n: np.ndarray, dims: int = 40, steps: int =
             mean[k] = 0.9 * mean[k] + 0.1 * g
             square[k] = 0.99 * square[k] + 0.01 * g * g
             weights[k] -= rate * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
-    table = np.empty((CLASSES**2, CLASSES), np.float32)
+    table, doubt = np.empty((CLASSES**2, CLASSES), np.float32), 1 / (1 + n.sum() / 50_000)
     second = weights["context"] @ weights["second"]
     for one in range(CLASSES):
         scores = (weights["context"][one] @ weights["first"] + second) @ weights["target"].T + weights["bias"]
         scores -= scores.max(1, keepdims=True)
-        table[one * CLASSES : (one + 1) * CLASSES] = (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
+        chance = np.exp(scores) / np.exp(scores).sum(1, keepdims=True)
+        table[one * CLASSES : (one + 1) * CLASSES] = np.log10((1 - doubt) * chance + doubt * share)
     return table
 
 
