@@ -42,16 +42,24 @@ class WordEncoder:
         self.pieces = Memo(self._piece_ids)
 
     def _piece_ids(self, piece: str) -> bytes:
-        if SETTLED.fullmatch(piece):
+        if piece.isascii() and piece.isprintable():  # such characters stand for themselves
+            words = self.split(piece.lower())
+        elif SETTLED.fullmatch(piece):
             lowered = unicodedata.normalize("NFC", piece).lower()
-            words = (w.encode().decode("latin-1").translate(self.letters) for w in self.split(lowered))
-            return array("I", [t.id for w in words for t in self.merge(w)]).tobytes()
-        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+            words = [w.encode().decode("latin-1").translate(self.letters) for w in self.split(lowered)]
+        else:
+            return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        return array("I", [t.id for w in words for t in self.merge(w)]).tobytes()
+
+    def _part_ids(self, part: str) -> bytes:
+        # White space is dropped, but Python would also split at four control characters that count.
+        pieces = PIECE.findall(part) if any(c in part for c in "\x1c\x1d\x1e\x1f") else part.split()
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         parts = self.special.split(text)
-        ids = [b"".join(map(self.pieces.__getitem__, PIECE.findall(p))) if n % 2 == 0 else self.special_ids[p] for n, p in enumerate(parts)]
+        ids = [self._part_ids(p) if n % 2 == 0 else self.special_ids[p] for n, p in enumerate(parts)]
         return b"".join(ids)
 
 
