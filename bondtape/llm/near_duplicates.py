@@ -214,7 +214,7 @@ def _left_over(members: DataFrame, groups: DataFrame, entries: DataFrame, sets:
     return inside.unionByName(outside).join(held, "id").groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75, width: int = 5, firsts: int = 4, least: float = 0.62, block: int = 2000) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, width: int = 5, firsts: int = 2, least: float = 0.62, block: int = 2000) -> DataFrame:
     """Groups of documents linked by 100 * shared shingles >= ``percent`` * shingles of either.
 
     Words are cut at ASCII white space, with A-Z in lower case; a text shorter than ``width`` words is
