@@ -30,6 +30,22 @@ TRANSACTION_COLUMNS = [
     "cntra_party_id", "lckd_in_fl", "wis_cd", "spcl_pr_fl", "trdg_mkt_cd",
 ]
 
+# What a transaction also keeps of its report: give-ups, commission, yield, capacity, settlement.
+DETAIL_COLUMNS = [
+    "rptg_party_gvp_id", "cntra_party_gvp_id", "cmsn_trd_fl", "yld_sign_cd", "yld_pt", "sale_cndtn_cd",
+    "buy_cmsn_rt", "buy_cpcty_cd", "sell_cmsn_rt", "sell_cpcty_cd", "dissem_fl", "prdct_sbtp_cd",
+    "stlmnt_dt", "days_to_sttl_ct",
+]
+# The details that a report of either era has under another name.
+POST_DETAIL_NAMES = {
+    "cmsn_trd_fl": "no_rmnrn_cd", "yld_sign_cd": "yld_drctn_cd", "yld_pt": "calcd_yld_pt",
+    "sale_cndtn_cd": "trd_mdfr_late_cd", "buy_cmsn_rt": "buyer_cmsn_amt", "buy_cpcty_cd": "buyer_cpcty_cd",
+    "sell_cmsn_rt": "sllr_cmsn_amt", "sell_cpcty_cd": "sllr_cpcty_cd", "dissem_fl": "pblsh_fl",
+}
+PRE_DETAIL_NAMES = {
+    "rptg_party_gvp_id": "rptg_side_gvp_mp_id", "cntra_party_gvp_id": "cntra_gvp_id", "prdct_sbtp_cd": "scrty_type_cd",
+}
+
 # Columns of a pre-cutover reversal, in the pre-cutover names.
 REVERSAL_COLUMNS = [
     "rec_ct_nb", "cusip_id", "bond_sym_id", "trd_exctn_dt", "exctn_tm", "trd_rpt_dt", "trd_rpt_tm",
@@ -48,11 +64,18 @@ NUMBER_GROUP = [*MATCH_TERMS, "rptg_mkt_mp_id"]
 REMOVAL_KEYS = [*MATCH_TERMS, "rec_ct_nb", "trd_rpt_dt"]
 
 # Trade columns the reversal frame carries so the kept trades need no join back.
-TRADE_ONLY_COLUMNS = ["trc_st", "asof_cd", "agu_trd_id", "wis_cd", "spcl_pr_fl", "trdg_mkt_cd"]
+TRADE_ONLY_COLUMNS = [
+    "trc_st", "asof_cd", "agu_trd_id", "wis_cd", "spcl_pr_fl", "trdg_mkt_cd",
+    *(PRE_DETAIL_NAMES.get(c, c) for c in DETAIL_COLUMNS),
+]
 
 PAIR_COLUMNS = ["rec_ct_nb", "cusip_id", "trd_exctn_dt", "trd_rpt_dt", "rptd_pr", "entrd_vol_qt", "rpt_side_cd", "cntra_mp_id"]
 
 
+def _details(names: dict[str, str]) -> list[Column]:
+    return [F.col(names.get(c, c)).alias(c) for c in DETAIL_COLUMNS]
+
+
 # ---------------------------------------------------------------- post-cutover
 
 
@@ -129,13 +152,18 @@ def post_reconciled(post: DataFrame, cutover: dt.date = CUTOVER) -> DataFrame:
         "asof_cd", "rptd_pr", "entrd_vol_qt", "rpt_side_cd", "rptg_party_id", "cntra_party_id",
         "lckd_in_fl",
         F.col("wis_dstrd_cd").alias("wis_cd"),
-        "spcl_pr_fl", "trdg_mkt_cd",
+        "spcl_pr_fl", "trdg_mkt_cd", *_details(POST_DETAIL_NAMES),
     )
 
 
 def post_reversals_of_pre(post: DataFrame, cutover: dt.date = CUTOVER) -> DataFrame:
-    """Uncancelled post-cutover reversals of trades executed before the cutover, in pre names."""
-    frame = _post_frame(post, cutover).filter(F.col("_is_reversal_of_pre") & ~F.col("_cancelled"))
+    """Uncancelled post-cutover reversals of trades executed before the cutover, in pre names.
+
+    Only they and the cancels of such trades are shuffled: the execution date is part of the key.
+    """
+    k = _post_kinds(cutover)
+    late = post.filter((F.col("trd_exctn_dt") < F.lit(cutover)) & (k["cancel"] | k["reversal_of_pre"]))
+    frame = _post_frame(late, cutover).filter(F.col("_is_reversal_of_pre") & ~F.col("_cancelled"))
     return frame.select(
         "rec_ct_nb", "cusip_id",
         F.col("issue_sym_id").alias("bond_sym_id"),
@@ -198,12 +226,10 @@ def _reversal_frame(pre: DataFrame, post: DataFrame, cutover: dt.date, match_dea
     such reversal's timestamp is at or after the trade's.
     """
     trades = pre_trades(pre).select(*REVERSAL_COLUMNS, *TRADE_ONLY_COLUMNS).withColumn("_is_rev", F.lit(False))
-    revs = pre_reversal_set(pre, post, cutover).withColumns(
-        {c: F.lit(None).cast("string") for c in TRADE_ONLY_COLUMNS}
-    ).withColumn("_is_rev", F.lit(True))
+    revs = pre_reversal_set(pre, post, cutover).withColumn("_is_rev", F.lit(True))
     ts = timestamp_at("trd_rpt_dt", "trd_rpt_tm")
     frame = (
-        trades.unionByName(revs)
+        trades.unionByName(revs, allowMissingColumns=True)
         .withColumns({"_ts": ts, "_tk": terms_key(MATCH_TERMS)})
         .repartition("_tk")
     )
@@ -261,7 +287,7 @@ def pre_reconciled(pre: DataFrame, post: DataFrame, cutover: dt.date = CUTOVER,
         F.col("rptg_mkt_mp_id").alias("rptg_party_id"),
         F.col("cntra_mp_id").alias("cntra_party_id"),
         F.col("agu_trd_id").alias("lckd_in_fl"),
-        "wis_cd", "spcl_pr_fl", "trdg_mkt_cd",
+        "wis_cd", "spcl_pr_fl", "trdg_mkt_cd", *_details(PRE_DETAIL_NAMES),
     )
 
 

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondtape.operators.matching import anti_join, nulls_last, semi_join, terms_key
+from bondtape.operators.matching import nulls_last, semi_join, terms_key
 from bondtape.sources.tables import CUTOVER
 
 # Columns of a pre-cutover message as the pre-era steps report them.
@@ -112,20 +112,24 @@ def post_reconciled(reports: DataFrame, cutover: dt.date = CUTOVER) -> DataFrame
     )
 
 
-def _pre_cancel_frame(reports: DataFrame, cutover: dt.date) -> DataFrame:
+def _pre_cancel_frame(reports: DataFrame, cutover: dt.date, corrections: DataFrame | None = None) -> DataFrame:
     """Pre-cutover trades and cancels with their shared link and match flags.
 
     ``_link`` is a trade's own number and a cancel's ``orig_msg_seq_nb``. Per (link, terms):
-    ``_has_cancel`` and ``_has_trade``. Hash-partitioning on (bond, link) first lets the
-    per-message window below reuse the same shuffle.
+    ``_has_cancel`` and ``_has_trade``. With ``corrections``, ``_replaced`` tells whether one of them
+    names the message and execution date; they join the frame as rows of three columns. All windows
+    share one shuffle on (bond, link).
     """
     st = F.col("trc_st")
     frame = (
         _pre(reports, cutover)
         .filter(st.isin("T", "C"))
-        .withColumn("_link", F.when(st == "T", F.col("msg_seq_nb")).otherwise(F.col("orig_msg_seq_nb")))
-        .repartition("cusip_id", "_link")
+        .withColumns({"_link": F.when(st == "T", F.col("msg_seq_nb")).otherwise(F.col("orig_msg_seq_nb")), "_replaces": F.lit(False)})
     )
+    if corrections is not None:
+        marks = corrections.select("cusip_id", "trd_exctn_dt", F.col("orig_msg_seq_nb").alias("_link"), F.lit(True).alias("_replaces"))
+        frame = frame.unionByName(marks, allowMissingColumns=True)
+    frame = frame.repartition("cusip_id", "_link")
     terms = Window.partitionBy("cusip_id", "_link", *PRE_CANCEL_KEYS[1:])
     by_message = Window.partitionBy("cusip_id", "_link")
     return frame.withColumns(
@@ -133,6 +137,7 @@ def _pre_cancel_frame(reports: DataFrame, cutover: dt.date) -> DataFrame:
             "_has_cancel": F.max(st == "C").over(terms),
             "_has_trade": F.max(st == "T").over(terms),
             "_message_exists": F.max(st == "T").over(by_message),
+            "_replaced": F.max("_replaces").over(Window.partitionBy("cusip_id", "_link", "trd_exctn_dt")),
         }
     )
 
@@ -147,7 +152,7 @@ def pre_cancelled(reports: DataFrame, cutover: dt.date = CUTOVER) -> DataFrame:
     frame = _pre_cancel_frame(reports, cutover)
     return (
         frame.filter((F.col("trc_st") == "T") & ~F.col("_has_cancel"))
-        .drop("_link", "_has_cancel", "_has_trade", "_message_exists")
+        .select(*reports.columns)
     )
 
 
@@ -245,21 +250,24 @@ def resolve_corrections(reports: DataFrame, cutover: dt.date = CUTOVER, multi_pa
 
 
 def apply_corrections(
-    cancelled: DataFrame, resolved: DataFrame, keep_orphans: bool = True
+    reports: DataFrame, cutover: dt.date = CUTOVER, keep_orphans: bool = True, multi_pair: bool = False
 ) -> DataFrame:
-    """Replace corrected trades by their last correction.
+    """Pre-cutover trades after same-day cancels, corrected ones replaced by their last correction.
 
     Drops the distinct trades whose (bond, execution date, number) is a resolved original, then
     appends the resolved corrections: all of them by default, or with ``keep_orphans=False`` only
-    those whose original trade is present.
+    those whose original trade is present. Cancels, replacements and repeats are found on one
+    partitioning of the trades.
     """
-    trades = cancelled.distinct()
-    link = ["cusip_id", "trd_exctn_dt", ("msg_seq_nb", "orig_msg_seq_nb")]
-    kept = anti_join(trades, resolved, link)
+    resolved = resolve_corrections(reports, cutover, multi_pair)
+    frame = _pre_cancel_frame(reports, cutover, resolved)
+    live = frame.filter((F.col("trc_st") == "T") & ~F.col("_has_cancel") & ~F.col("_replaced"))
+    # The link stays until repeats are gone: it keeps equal rows in the partition they are in.
+    kept = live.select(*reports.columns, "_link").distinct().drop("_link")
     corrections = resolved
     if not keep_orphans:
         corrections = semi_join(
-            resolved, trades, ["cusip_id", "trd_exctn_dt", ("orig_msg_seq_nb", "msg_seq_nb")]
+            resolved, pre_cancelled(reports, cutover), ["cusip_id", "trd_exctn_dt", ("orig_msg_seq_nb", "msg_seq_nb")]
         )
     return kept.unionByName(corrections)
 
@@ -309,35 +317,34 @@ def reversal_match_rate(applied: DataFrame) -> DataFrame:
     ).withColumn("match_rate", F.try_divide(F.col("n_matched"), F.col("n_reversals")).cast("double"))
 
 
-def _interdealer_frame(stacked: DataFrame) -> DataFrame:
-    """Flags each row whose terms occur among dealer sells."""
-    dealer = F.col("cntra_mp_id") == "D"
-    has_sell = F.max(dealer & (F.col("rpt_side_cd") == "S")).over(Window.partitionBy(*INTERDEALER_TERMS))
-    return stacked.withColumn("_sell_exists", has_sell)
+def _interdealer_frame(dealer_rows: DataFrame) -> DataFrame:
+    """Flags each dealer row whose terms occur among dealer sells."""
+    has_sell = F.max(F.col("rpt_side_cd") == "S").over(Window.partitionBy(*INTERDEALER_TERMS))
+    return dealer_rows.withColumn("_sell_exists", has_sell)
 
 
 def dedup_interdealer(stacked: DataFrame) -> DataFrame:
     """Drop dealer buys whose terms match any dealer sell; keep all sells and non-dealer rows.
 
     Both dealers report an interdealer trade. One window on (bond, volume, price, date) marks the
-    buys to drop; dealer rows with another side vanish.
+    buys to drop; dealer rows with another side vanish. Other trades never enter the window.
     """
     dealer = F.col("cntra_mp_id") == "D"
     side = F.col("rpt_side_cd")
-    keep = ~dealer | (side == "S") | ((side == "B") & ~F.col("_sell_exists"))
-    return _interdealer_frame(stacked).filter(keep).drop("_sell_exists")
+    keep = (side == "S") | ((side == "B") & ~F.col("_sell_exists"))
+    dealers = _interdealer_frame(stacked.filter(dealer)).filter(keep).drop("_sell_exists")
+    return stacked.filter(~dealer).unionByName(dealers)
 
 
 def interdealer_removed(stacked: DataFrame) -> DataFrame:
     """The rows interdealer deduplication drops, with the reason."""
-    dealer = F.col("cntra_mp_id") == "D"
     side = F.col("rpt_side_cd")
     reason = (
-        F.when(dealer & (side == "B") & F.col("_sell_exists"), "matched_buy")
-        .when(dealer & ~side.isin("B", "S"), "other_side")
+        F.when((side == "B") & F.col("_sell_exists"), "matched_buy")
+        .when(~side.isin("B", "S"), "other_side")
     )
     return (
-        _interdealer_frame(stacked)
+        _interdealer_frame(stacked.filter(F.col("cntra_mp_id") == "D"))
         .withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
         .drop("_sell_exists")
@@ -357,13 +364,6 @@ def interdealer_terms(stacked: DataFrame) -> DataFrame:
     )
 
 
-def agency_without_commission(transactions: DataFrame) -> DataFrame:
-    """Drop customer trades in an agency capacity reported without a commission."""
-    capacity = F.when(F.col("rpt_side_cd") == "B", F.col("buy_cpcty_cd")).otherwise(F.col("sell_cpcty_cd"))
-    drop = (capacity == "A") & (F.col("cntra_mp_id") == "C") & (F.col("cmsn_trd") == "N")
-    return transactions.filter(~drop)
-
-
 def chain_roots(reports: DataFrame, checkpoint, cutover: dt.date = CUTOVER) -> DataFrame:
     """Follow each correction back through earlier corrections to the message it finally replaces.
 

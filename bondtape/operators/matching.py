@@ -1,4 +1,4 @@
-"""Matching helpers: null-safe key joins and one-to-one numbering of look-alike reports.
+"""Matching helpers: null-safe key joins, and one shuffle key for several windows.
 
 Reports amend each other by equal trade terms, and a missing term must match a missing term.
 ``cusip_id`` is compared with plain ``=`` (it is never blank on matched rows), which keeps the
@@ -34,14 +34,6 @@ def _pairs(keys: Sequence[str | tuple[str, str]]) -> list[tuple[str, str]]:
     return [(k, k) if isinstance(k, str) else k for k in keys]
 
 
-def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str | tuple[str, str]]) -> DataFrame:
-    """Rows of ``left`` with no row of ``right`` equal on ``keys`` (NULL matching NULL)."""
-    pairs = _pairs(keys)
-    r = right.select(*[F.col(rc).alias(f"__r{i}") for i, (_, rc) in enumerate(pairs)])
-    renamed = [(lc, f"__r{i}") for i, (lc, _) in enumerate(pairs)]
-    return left.join(r, key_condition(left, r, renamed, _plain_renamed(pairs)), "left_anti")
-
-
 def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str | tuple[str, str]]) -> DataFrame:
     """Rows of ``left`` with at least one row of ``right`` equal on ``keys`` (NULL matching NULL)."""
     pairs = _pairs(keys)
@@ -62,12 +54,6 @@ def nulls_last(*cols: str) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def number_occurrences(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "seq") -> DataFrame:
-    """Number otherwise identical reports 1..n so they can be matched one to one."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
-
-
 def terms_key(cols: Sequence[str]) -> Column:
     """A bigint hash of match terms, to hash-partition a table once for several windows.
 

@@ -34,24 +34,24 @@ def wash_trades(df: DataFrame) -> DataFrame:
 
 
 def locked_in_mirrors(df: DataFrame) -> DataFrame:
-    """The other party's side of each locked-in trade: parties swapped, ``B`` to ``S``, else ``B``.
-
-    Give-up, capacity and commission values stay as reported.
-    """
-    return df.filter(F.col("lckd_in_fl").isin(*LOCKED_IN)).withColumns(
-        {
-            "rptg_party_id": F.col("cntra_party_id"),
-            "cntra_party_id": F.col("rptg_party_id"),
-            "rpt_side_cd": F.when(F.col("rpt_side_cd") == "B", "S").otherwise("B"),
-            "is_mirror": F.lit(1),
-        }
-    )
+    """The other party's side of each locked-in trade."""
+    return with_mirrors(df).filter(F.col("is_mirror") == 1)
 
 
 def with_mirrors(df: DataFrame) -> DataFrame:
-    """Non-wash trades plus the mirrors of the locked-in ones; ``is_mirror`` tells them apart."""
-    kept = drop_wash_trades(df).withColumn("is_mirror", F.lit(0))
-    return kept.unionByName(locked_in_mirrors(kept.drop("is_mirror")))
+    """Non-wash trades plus the mirrors of the locked-in ones; ``is_mirror`` (0 or 1) tells them apart.
+
+    A mirror has the parties swapped and side ``S`` for ``B``, else ``B``; give-up, capacity and
+    commission values stay as reported. Each trade is read once and emits its mirror itself.
+    """
+    sides = F.when(F.col("lckd_in_fl").isin(*LOCKED_IN), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    rows = drop_wash_trades(df).withColumn("is_mirror", F.explode(sides))
+    swapped = {
+        "rptg_party_id": F.col("cntra_party_id"),
+        "cntra_party_id": F.col("rptg_party_id"),
+        "rpt_side_cd": F.when(F.col("rpt_side_cd") == "B", "S").otherwise("B"),
+    }
+    return rows.withColumns({c: F.when(F.col("is_mirror") == 1, other).otherwise(F.col(c)) for c, other in swapped.items()})
 
 
 def _dealer_frame(dealer_rows: DataFrame) -> DataFrame:
@@ -96,3 +96,29 @@ def interdealer_removed(transactions: DataFrame) -> DataFrame:
     )
     other = dealer_rows.filter(~F.col("rpt_side_cd").isin("B", "S")).select(*cols, F.lit("other_side").alias("reason"))
     return matched.unionByName(other)
+
+
+def drop_agency_without_commission(trades: DataFrame, counterparty: str, commission: str) -> DataFrame:
+    """Drop trades with a customer (``C``) in an agency capacity (``A``) that report no commission (``N``)."""
+    capacity = F.when(F.col("rpt_side_cd") == "B", F.col("buy_cpcty_cd")).otherwise(F.col("sell_cpcty_cd"))
+    return trades.filter(~((capacity == "A") & (F.col(counterparty) == "C") & (F.col(commission) == "N")))
+
+
+def dealer_positions(transactions: DataFrame) -> DataFrame:
+    """Per dealer, bond and day: par bought and sold, trades, and the position carried from the first day.
+
+    Mirrored sides of customer trades name no dealer and are left out. A missing volume adds nothing.
+    Trades are summed per day first, so the running sum sees one row a day.
+    """
+    side, dealer = F.col("rpt_side_cd"), F.col("rptg_party_id")
+    volume = lambda s: F.sum(F.when(side == s, F.coalesce("entrd_vol_qt", F.lit(0.0))).otherwise(0.0))
+    rows = transactions.filter(side.isin("B", "S") & ~dealer.isin("", *NON_DEALER))
+    days = rows.groupBy(dealer.alias("dealer_id"), "cusip_id", "trd_exctn_dt").agg(
+        volume("B").alias("buy_volume"), volume("S").alias("sell_volume"), F.count(F.lit(1)).alias("transaction_number")
+    )
+    net = F.col("buy_volume") - F.col("sell_volume")
+    so_far = Window.partitionBy("dealer_id", "cusip_id").orderBy("trd_exctn_dt").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select(
+        "dealer_id", "cusip_id", "trd_exctn_dt", "buy_volume", "sell_volume", net.alias("net_volume"),
+        "transaction_number", F.sum(net).over(so_far).alias("position"),
+    )

@@ -4,11 +4,12 @@ A bond's trades form one sequence across days, ordered by execution date, time a
 Windowing that sequence per bond would put the busiest bond in one task, so the sequence is cut at
 bond-days: a window per (bond, day) numbers the trades and reads same-day neighbours, and a small
 table with one row per bond-day carries the last two and the first price of each day to its
-neighbours. Only the trades' shuffle on (bond, day) is large, and the histogram, the medians and
-the band join all reuse that partitioning.
+neighbours. Whole trades are shuffled on (bond, day) by this filter and once more by the join with
+their medians. Both medians come from one histogram, so a job should save the filtered trades first:
+then neither the histogram nor the join repeats the filter.
 
 The nine-day median is exact. Trades are first counted per (bond, day, price); each count row is
-copied to the anchor days whose window contains its day (a calendar-sized, broadcast table) and
+copied to the anchor days whose window contains its day (a calendar-sized table) and
 ``percentile(price, 0.5, count)`` runs per (bond, anchor). Repeated prices cost one row.
 """
 
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondtape.sources.calendar import bounded_broadcast, window_members
+from bondtape.sources.calendar import window_members
 
 BOND_DAY = ["cusip_id", "trd_exctn_dt"]
 DEFAULT_CUTOFF = 0.1
@@ -114,7 +115,7 @@ def daily_medians(histogram: DataFrame) -> DataFrame:
 
 def _anchored(rows: DataFrame, calendar: DataFrame, half_width: int) -> DataFrame:
     """Copy each (bond, day) row to every anchor day whose window holds the day."""
-    members = bounded_broadcast(window_members(calendar, half_width))
+    members = window_members(calendar, half_width)
     return rows.join(members, rows["trd_exctn_dt"] == members["member_date"]).drop("member_date")
 
 

@@ -2,7 +2,7 @@
 
 The job reconciles both eras, removes wash trades, adds the second side of locked-in trades and
 saves the result as the transactions stage. From that stage it removes interdealer double reports
-(saved as a second stage), screens prices and writes eight daily samples. The pipeline itself
+(saved as a second stage), screens prices in two saved steps and writes eight daily samples. The pipeline itself
 takes DataFrames, so the same steps run on the report tables or on rows loaded from the raw
 delivery files.
 """
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from bondtape.operators import academic as ops
 from bondtape.operators import parties, prices
+from bondtape.operators.bonds import with_terms_as_of
 from bondtape.operators.daily import academic_sample_flags, academic_samples, notional
-from bondtape.sources.calendar import trading_calendar
+from bondtape.sources.calendar import trading_calendar, within_settlement_lag
 from bondtape.sources.stage import ensure_stage, job_folder, restart_folder
 from bondtape.sources.tables import (
     academic_post_reports,
@@ -27,11 +28,12 @@ from bondtape.sources.tables import (
     read_table,
     ACADEMIC_POST,
     ACADEMIC_PRE,
+    BOND_SNAPSHOTS,
 )
 from bondtape.functions import parse_time_seconds, timestamp_at
 
 JOB = "academic"
-STAGE_COLUMNS = [*ops.TRANSACTION_COLUMNS, "is_mirror"]
+STAGE_COLUMNS = [*ops.TRANSACTION_COLUMNS, *ops.DETAIL_COLUMNS, "is_mirror"]
 
 
 @dataclass(frozen=True)
@@ -83,10 +85,15 @@ def dedup_stage(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
 
 
 def price_filtered(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
-    """Deduplicated trades after the spike filter and both median bands, with the medians."""
-    tiebreak = parties.academic_tiebreak()
-    kept = prices.drop_price_spikes(dedup_stage(spark, inp), tiebreak)
-    return prices.drop_median_outliers(kept, inp.calendar)
+    """Deduplicated trades after the spike filter and both median bands, with the medians (saved)."""
+
+    def spike_filtered() -> DataFrame:
+        return prices.drop_price_spikes(dedup_stage(spark, inp), parties.academic_tiebreak())
+
+    def screened() -> DataFrame:
+        return prices.drop_median_outliers(ensure_stage(spark, f"{inp.folder}/spike_filtered", spike_filtered), inp.calendar)
+
+    return ensure_stage(spark, f"{inp.folder}/price_filtered", screened)
 
 
 def panels_stage(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
@@ -120,7 +127,7 @@ def academic_pre_message_kinds(spark: SparkSession, root: str) -> DataFrame:
 
 def academic_post_reconciled(spark: SparkSession, root: str) -> DataFrame:
     """Post-cutover trades surviving cancels, corrections and reversals by control number."""
-    return ops.post_reconciled(academic_post_reports(spark, root))
+    return ops.post_reconciled(academic_post_reports(spark, root)).select(*ops.TRANSACTION_COLUMNS)
 
 
 def academic_pre_reversal_set(spark: SparkSession, root: str) -> DataFrame:
@@ -146,23 +153,24 @@ def academic_reversal_match_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def academic_pre_reconciled(spark: SparkSession, root: str) -> DataFrame:
     """Pre-cutover trades after dropped reports and reversed trades are removed."""
-    return ops.pre_reconciled(academic_pre_reports(spark, root), academic_post_reports(spark, root))
+    kept = ops.pre_reconciled(academic_pre_reports(spark, root), academic_post_reports(spark, root))
+    return kept.select(*ops.TRANSACTION_COLUMNS)
 
 
 def academic_pre_reconciled_dealer_match(spark: SparkSession, root: str) -> DataFrame:
     """As the pre-cutover reconciliation, a reversal removing only its own dealer's trades."""
-    return ops.pre_reconciled(academic_pre_reports(spark, root), academic_post_reports(spark, root), match_dealer=True)
+    kept = ops.pre_reconciled(academic_pre_reports(spark, root), academic_post_reports(spark, root), match_dealer=True)
+    return kept.select(*ops.TRANSACTION_COLUMNS)
 
 
 def wash_trade_listing(spark: SparkSession, root: str) -> DataFrame:
     """Reconciled trades whose reporting dealer is also the counterparty."""
-    return parties.wash_trades(reconciled(inputs_from_tables(spark, root)))
+    return parties.wash_trades(reconciled(inputs_from_tables(spark, root))).select(*ops.TRANSACTION_COLUMNS)
 
 
 def locked_in_mirrors(spark: SparkSession, root: str) -> DataFrame:
     """The missing second side of each locked-in trade."""
-    kept = parties.drop_wash_trades(reconciled(inputs_from_tables(spark, root)))
-    return parties.locked_in_mirrors(kept).select(*ops.TRANSACTION_COLUMNS)
+    return parties.locked_in_mirrors(reconciled(inputs_from_tables(spark, root))).select(*ops.TRANSACTION_COLUMNS)
 
 
 def academic_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -170,6 +178,33 @@ def academic_transactions(spark: SparkSession, root: str) -> DataFrame:
     return transactions_stage(spark, inputs_from_tables(spark, root)).select(*ops.TRANSACTION_COLUMNS)
 
 
+def academic_transactions_all_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The saved transactions with all they keep of their reports: capacity, commission, yield, settlement."""
+    return transactions_stage(spark, inputs_from_tables(spark, root)).select(*ops.TRANSACTION_COLUMNS, *ops.DETAIL_COLUMNS)
+
+
+def academic_settlement_lag_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated trades settling 0 to 2 trading days after the regular settlement day."""
+    inp = inputs_from_tables(spark, root)
+    return within_settlement_lag(dedup_stage(spark, inp), inp.calendar).select(*ops.TRANSACTION_COLUMNS)
+
+
+def academic_agency_without_commission_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated trades without customer agency trades reported with no commission."""
+    kept = parties.drop_agency_without_commission(dedup_stage(spark, inputs_from_tables(spark, root)), "cntra_party_id", "cmsn_trd_fl")
+    return kept.select(*ops.TRANSACTION_COLUMNS, "buy_cpcty_cd", "sell_cpcty_cd", "cmsn_trd_fl")
+
+
+def dealer_bond_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Each dealer's daily buys, sells and running position in each bond."""
+    return parties.dealer_positions(transactions_stage(spark, inputs_from_tables(spark, root)))
+
+
+def academic_panels_with_bond_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The daily samples with the bond's terms as last known on the trading day."""
+    return with_terms_as_of(academic_daily_panels(spark, root), read_table(spark, root, BOND_SNAPSHOTS))
+
+
 def academic_interdealer_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Transactions with the second report of each interdealer trade removed (saved)."""
     return dedup_stage(spark, inputs_from_tables(spark, root)).select(*ops.TRANSACTION_COLUMNS)

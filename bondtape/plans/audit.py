@@ -39,7 +39,7 @@ STAGES: list[tuple[str, str, Query]] = [
     ("enhanced", "corrections_applied", enhanced.enhanced_corrections_applied),
     ("enhanced", "pre_reversals_removed", enhanced.enhanced_pre_reversals_removed),
     ("enhanced", "transactions", enhanced.enhanced_transactions),
-    ("enhanced", "price_filtered", enhanced.median_band_filter),
+    ("enhanced", "price_filtered", enhanced.price_filtered_stage),
 ]
 
 

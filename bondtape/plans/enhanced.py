@@ -15,7 +15,8 @@ from bondtape.operators import enhanced as ops
 from bondtape.operators import prices
 from bondtape.operators.daily import PANEL_COLUMNS, eligible
 from bondtape.operators.daily import daily_vwap as vwap_panel
-from bondtape.sources.calendar import bounded_broadcast, day_offsets, trading_calendar
+from bondtape.operators.parties import drop_agency_without_commission
+from bondtape.sources.calendar import day_offsets, trading_calendar, within_settlement_lag
 from bondtape.sources.csv_files import export_sorted_csv, read_panel_csv
 from bondtape.sources.stage import checkpoint_root, ensure_stage, job_folder, load_stage, path_exists, restart_folder
 from bondtape.sources.tables import ENHANCED, enhanced_reports, read_table
@@ -76,8 +77,7 @@ def enhanced_corrections_multi_pair(spark: SparkSession, root: str) -> DataFrame
 
 
 def _applied(spark: SparkSession, root: str, keep_orphans: bool = True) -> DataFrame:
-    reports = enhanced_reports(spark, root)
-    return ops.apply_corrections(ops.pre_cancelled(reports), ops.resolve_corrections(reports), keep_orphans)
+    return ops.apply_corrections(enhanced_reports(spark, root), keep_orphans=keep_orphans)
 
 
 def enhanced_corrections_applied(spark: SparkSession, root: str) -> DataFrame:
@@ -100,14 +100,18 @@ def enhanced_reversal_match_rate(spark: SparkSession, root: str) -> DataFrame:
     return ops.reversal_match_rate(_applied(spark, root))
 
 
-def _stacked(spark: SparkSession, root: str) -> DataFrame:
+def _reconciled(reports: DataFrame) -> DataFrame:
     """Reconciled post-cutover trades stacked with reconciled pre-cutover trades."""
-    reports = enhanced_reports(spark, root)
     post = ops.post_reconciled(reports).select(*ops.TRANSACTION_COLUMNS)
-    pre = ops.remove_pre_reversals(_applied(spark, root)).select(*ops.TRANSACTION_COLUMNS)
+    pre = ops.remove_pre_reversals(ops.apply_corrections(reports)).select(*ops.TRANSACTION_COLUMNS)
     return post.unionByName(pre)
 
 
+def _stacked(spark: SparkSession, root: str) -> DataFrame:
+    """The reconciled trades of both eras, saved once, as the interdealer step reads them twice."""
+    return ensure_stage(spark, f"{_folder(spark, root)}/reconciled", lambda: _reconciled(enhanced_reports(spark, root)))
+
+
 def enhanced_interdealer_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Reconciled trades with dealer buys that double a dealer sell removed."""
     return ops.dedup_interdealer(_stacked(spark, root)).select(*ops.TRANSACTION_COLUMNS)
@@ -154,7 +158,10 @@ def price_change_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _spike_kept(spark: SparkSession, root: str) -> DataFrame:
-    return prices.drop_price_spikes(transactions_stage(spark, root), tiebreak())
+    """The spike-filtered transactions, saved once: both medians and the band filter start from them."""
+    return ensure_stage(
+        spark, f"{_folder(spark, root)}/spike_filtered", lambda: prices.drop_price_spikes(transactions_stage(spark, root), tiebreak())
+    )
 
 
 def price_spike_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -180,30 +187,32 @@ def approx_rolling_median(spark: SparkSession, root: str) -> DataFrame:
 
 
 def median_band_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Spike-filtered transactions within 10% of both their daily and nine-day medians."""
-    kept = prices.drop_median_outliers(_spike_kept(spark, root), trading_calendar(spark, root))
-    return kept.select(*ops.TRANSACTION_COLUMNS, "median_price", "median_9")
+    """Spike-filtered transactions within 10% of both their daily and nine-day medians (saved)."""
+    return price_filtered_stage(spark, root).select(*ops.TRANSACTION_COLUMNS, "median_price", "median_9")
 
 
 def price_filtered_stage(spark: SparkSession, root: str) -> DataFrame:
-    """The price-screened transactions, saved once."""
-    return ensure_stage(spark, f"{_folder(spark, root)}/price_filtered", lambda: median_band_filter(spark, root))
+    """The price-screened transactions with their medians, saved once."""
+
+    def build() -> DataFrame:
+        return prices.drop_median_outliers(_spike_kept(spark, root), trading_calendar(spark, root))
+
+    return ensure_stage(spark, f"{_folder(spark, root)}/price_filtered", build)
+
+
+def enhanced_clean_base_trades(spark: SparkSession, root: str) -> DataFrame:
+    """The trades behind the daily panel: price-screened and eligible."""
+    return price_filtered_stage(spark, root).filter(eligible("wis_fl", "spcl_trd_fl")).select(*ops.TRANSACTION_COLUMNS)
 
 
 def price_filter_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows in, rows each price filter removes, rows out."""
-    tx = transactions_stage(spark, root)
-    changed = prices.price_changes(tx, tiebreak()).withColumn(
-        "_spike", F.coalesce(prices.spike_flag(), F.lit(False))
+    stages = {"input": transactions_stage, "spike_kept": _spike_kept, "output": price_filtered_stage}
+    counts = [stage(spark, root).agg(F.count(F.lit(1)).alias(name)) for name, stage in stages.items()]
+    both = counts[0].unionByName(counts[1], allowMissingColumns=True).unionByName(counts[2], allowMissingColumns=True)
+    both = both.agg(*(F.max(name).alias(name) for name in stages)).withColumns(
+        {"spike_removed": F.col("input") - F.col("spike_kept"), "median_removed": F.col("spike_kept") - F.col("output")}
     )
-    counts = changed.agg(
-        F.count(F.lit(1)).alias("input"), F.count_if(F.col("_spike")).alias("spike_removed")
-    )
-    out = price_filtered_stage(spark, root).agg(F.count(F.lit(1)).alias("output"))
-    both = counts.unionByName(out, allowMissingColumns=True).agg(
-        F.max("input").alias("input"), F.max("spike_removed").alias("spike_removed"), F.max("output").alias("output")
-    )
-    both = both.withColumn("median_removed", F.col("input") - F.col("spike_removed") - F.col("output"))
     return both.select(
         F.inline(
             F.array(
@@ -267,7 +276,7 @@ def bond_daily_returns(spark: SparkSession, root: str) -> DataFrame:
         F.lag("trd_exctn_dt").over(by_bond).alias("prev_date"),
         F.when(prev_price != 0, F.col("clean_price") / prev_price - 1).alias("daily_return"),
     )
-    idx = bounded_broadcast(trading_calendar(spark, root).select("cal_date", "trading_index"))
+    idx = trading_calendar(spark, root).select("cal_date", "trading_index")
     cur = idx.select(F.col("cal_date").alias("trd_exctn_dt"), F.col("trading_index").alias("_i_cur"))
     prv = idx.select(F.col("cal_date").alias("prev_date"), F.col("trading_index").alias("_i_prev"))
     out = with_prev.join(cur, "trd_exctn_dt", "left").join(prv, "prev_date", "left")
@@ -282,19 +291,13 @@ def bond_daily_returns(spark: SparkSession, root: str) -> DataFrame:
 
 def agency_without_commission_filter(spark: SparkSession, root: str) -> DataFrame:
     """Transactions without customer agency trades reported with no commission."""
-    return ops.agency_without_commission(enhanced_transactions(spark, root))
+    return drop_agency_without_commission(enhanced_transactions(spark, root), "cntra_mp_id", "cmsn_trd")
 
 
 def settlement_lag_filter(spark: SparkSession, root: str) -> DataFrame:
     """Transactions settling 0 to 2 trading days after the regular settlement day."""
-    tx = enhanced_transactions(spark, root)
-    idx = bounded_broadcast(trading_calendar(spark, root).select("cal_date", "trading_index"))
-    ex = idx.select(F.col("cal_date").alias("trd_exctn_dt"), F.col("trading_index").alias("_i_ex"))
-    st = idx.select(F.col("cal_date").alias("stlmnt_dt"), F.col("trading_index").alias("_i_st"))
-    joined = tx.join(ex, "trd_exctn_dt", "left").join(st, "stlmnt_dt", "left")
-    lag = F.coalesce(F.col("_i_st") - F.col("_i_ex") - 1, F.col("days_to_sttl_ct"))
-    dropped = {"days_to_sttl_ct", "stlmnt_dt", "wis_fl", "lckd_in_ind", "spcl_trd_fl"}
-    return joined.filter(lag.between(0, 2)).select(*[c for c in ops.TRANSACTION_COLUMNS if c not in dropped])
+    kept = within_settlement_lag(enhanced_transactions(spark, root), trading_calendar(spark, root))
+    return kept.drop("days_to_sttl_ct", "stlmnt_dt", "wis_fl", "lckd_in_ind", "spcl_trd_fl")
 
 
 def trading_day_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -323,10 +326,7 @@ def panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def transactions_from_reports(reports: DataFrame) -> DataFrame:
     """Reconciled, deduplicated transactions of typed reports, without saving a stage."""
-    post = ops.post_reconciled(reports).select(*ops.TRANSACTION_COLUMNS)
-    applied = ops.apply_corrections(ops.pre_cancelled(reports), ops.resolve_corrections(reports))
-    pre = ops.remove_pre_reversals(applied).select(*ops.TRANSACTION_COLUMNS)
-    return ops.dedup_interdealer(post.unionByName(pre)).select(*ops.TRANSACTION_COLUMNS)
+    return ops.dedup_interdealer(_reconciled(reports)).select(*ops.TRANSACTION_COLUMNS)
 
 
 def panel_from_reports(reports: DataFrame, calendar: DataFrame) -> DataFrame:

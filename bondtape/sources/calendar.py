@@ -1,8 +1,8 @@
 """The exchange trading calendar and its day offsets.
 
 The calendar has one row per calendar date with ``is_trading_day`` and ``trading_index`` (trading
-days up to and including the date). Everything here is a join against it; the calendar grows by
-365 rows a year, so it is broadcast behind an explicit row-count check.
+days up to and including the date). Everything here is a join against it; it grows by 365 rows a
+year, and Spark chooses the join by its size in bytes.
 """
 
 from __future__ import annotations
@@ -12,14 +12,6 @@ from pyspark.sql import functions as F
 
 from bondtape.sources.tables import TRADING_CALENDAR, read_table
 
-# A calendar of sixty years has about 22,000 rows; window tables fan each out about twenty times.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger inputs are left to the planner."""
-    return F.broadcast(df) if df.count() <= row_limit else df
-
 
 def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
     cal = read_table(spark, root, TRADING_CALENDAR)
@@ -37,7 +29,6 @@ def day_offsets(calendar: DataFrame, n: int = 4) -> DataFrame:
     trading = calendar.filter(F.col("is_trading_day")).select(
         F.col("trading_index").alias("t_index"), F.col("cal_date").alias("t_date")
     )
-    trading = bounded_broadcast(trading)
     base = calendar.select(
         "cal_date",
         "is_trading_day",
@@ -68,3 +59,16 @@ def window_members(calendar: DataFrame, half_width: int = 4) -> DataFrame:
         F.col("cal_date").alias("anchor_date"),
         F.explode(F.sequence(F.col(start), F.col(end))).alias("member_date"),
     )
+
+
+def within_settlement_lag(trades: DataFrame, calendar: DataFrame, longest: int = 2) -> DataFrame:
+    """Trades that settle 0 to ``longest`` trading days after the regular settlement day.
+
+    The regular day is the trading day after the execution date. A settlement date that is missing or
+    outside the calendar leaves the reported ``days_to_sttl_ct``; an execution date outside it leaves the
+    lag unknown, and an unknown lag drops the trade.
+    """
+    day = lambda date, index: calendar.select(F.col("cal_date").alias(date), F.col("trading_index").alias(index))
+    rows = trades.join(day("trd_exctn_dt", "_executed"), "trd_exctn_dt", "left").join(day("stlmnt_dt", "_settled"), "stlmnt_dt", "left")
+    lag = F.when(F.col("_settled").isNull(), F.col("days_to_sttl_ct")).otherwise(F.col("_settled") - F.col("_executed") - 1)
+    return rows.filter(lag.between(0, longest)).select(*trades.columns)

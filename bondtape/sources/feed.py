@@ -14,15 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondtape.functions import file_date_from_name, parse_date_text, parse_time_seconds
-from bondtape.sources.calendar import bounded_broadcast
 from bondtape.sources.tables import CUTOVER
 
 ACADEMIC_STEM = "0044-corp-academic-data-"
 BOND_STEM = "0044-corp-bond-"
 
-# A header row per delivery file; twenty years of daily files is about 10,000 rows.
-HEADER_ROW_LIMIT = 5_000_000
-
 # Typed columns of each era as loaded from the files; anything else in a file is not loaded.
 PRE_FILE_COLUMNS = {
     "rec_ct_nb": "bigint", "cusip_id": "string", "bond_sym_id": "string", "trd_exctn_dt": "date",
@@ -60,56 +56,56 @@ def dated_files(lines: DataFrame, stem: str = ACADEMIC_STEM) -> DataFrame:
     ``era`` is ``pre`` for files dated before the cutover, else ``post``; ``n_lines`` counts all of
     the file's rows, header and blank lines included.
     """
-    dated = lines.withColumn("file_date", file_date_from_name("file_name", stem)).filter(
-        F.col("file_date").isNotNull()
-    )
-    return dated.groupBy("file_name", "file_date").agg(F.count(F.lit(1)).alias("n_lines")).select(
-        "file_name",
-        "file_date",
-        F.when(F.col("file_date") < F.lit(CUTOVER), "pre").otherwise("post").alias("era"),
-        "n_lines",
-    )
+    files = _selected(lines, stem).groupBy("file_name", "file_date", "era").agg(F.count(F.lit(1)).alias("n_lines"))
+    return files.select("file_name", "file_date", "era", "n_lines")
 
 
-def file_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Each selected file's header as a lower-cased array of column names."""
-    headers = lines.filter(F.col("line_no") == 0).select(
-        "file_name", F.split(F.lower(_strip_cr(F.col("line"))), r"\|", -1).alias("header")
-    )
-    return headers.join(files.select("file_name", "file_date", "era"), "file_name")
+def _selected(lines: DataFrame, stem: str) -> DataFrame:
+    """The lines of the files that ``dated_files`` selects, with ``file_date`` and ``era``."""
+    era = F.when(F.col("file_date") < F.lit(CUTOVER), "pre").otherwise("post")
+    return lines.withColumn("file_date", file_date_from_name("file_name", stem)).filter("file_date IS NOT NULL").withColumn("era", era)
+
+
+def file_headers(lines: DataFrame, stem: str = ACADEMIC_STEM) -> DataFrame:
+    """Each selected file's header (its line 0) as a lower-cased array of column names."""
+    names = F.split(F.lower(_strip_cr(F.col("line"))), r"\|", -1)
+    return _selected(lines.filter(F.col("line_no") == 0), stem).select("file_name", "era", names.alias("header"))
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per era and column name: how many of the era's files carry it, out of how many."""
     files = dated_files(lines)
-    headers = file_headers(lines, files)
+    headers = file_headers(lines)
     era_files = files.groupBy("era").agg(F.count(F.lit(1)).alias("era_files"))
     names = headers.select("era", "file_name", F.explode(F.array_distinct("header")).alias("column_name"))
     counts = names.groupBy("era", "column_name").agg(F.count_distinct("file_name").alias("n_files"))
     return counts.join(era_files, "era").select("era", "column_name", "n_files", "era_files")
 
 
-def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Non-blank data lines of the selected files with their fields and their file's header."""
-    headers = bounded_broadcast(file_headers(lines, files), HEADER_ROW_LIMIT)
+def _data_lines(lines: DataFrame, stem: str) -> DataFrame:
+    """Non-blank data lines of the selected files with their fields and their file's header.
+
+    A file without a header has none to its lines, so they load nowhere and are quarantined.
+    """
+    headers = file_headers(lines, stem).drop("era")
     data = (
-        lines.filter(F.col("line_no") > 0)
+        _selected(lines.filter(F.col("line_no") > 0), stem)
         .withColumn("_text", _strip_cr(F.col("line")))
         .filter(F.col("_text") != "")
         .withColumn("_fields", F.split(F.col("_text"), r"\|", -1))
     )
-    return data.join(headers, "file_name")
+    return data.join(headers, "file_name", "left").withColumn("n_header_fields", F.when(F.col("header").isNull(), 0).otherwise(F.size("header")))
 
 
 def quarantined_lines(lines: DataFrame, stem: str = ACADEMIC_STEM) -> DataFrame:
     """Data lines whose field count differs from their header's, with both counts."""
-    data = _data_lines(lines, dated_files(lines, stem))
-    return data.filter(F.size("_fields") != F.size("header")).select(
+    data = _data_lines(lines, stem)
+    return data.filter(F.size("_fields") != F.col("n_header_fields")).select(
         "file_name",
         "line_no",
         F.lit("field_count").alias("reason"),
         F.size("_fields").alias("n_fields"),
-        F.size("header").alias("n_header_fields"),
+        "n_header_fields",
     )
 
 
@@ -134,10 +130,9 @@ def load_rows(lines: DataFrame, columns: dict[str, str], era: str | None, stem:
 
     Columns a file lacks are NULL; empty fields are ``''`` for text and NULL otherwise.
     """
-    files = dated_files(lines, stem)
+    data = _data_lines(lines, stem).filter(F.size("_fields") == F.col("n_header_fields"))
     if era is not None:
-        files = files.filter(F.col("era") == era)
-    data = _data_lines(lines, files).filter(F.size("_fields") == F.size("header"))
+        data = data.filter(F.col("era") == era)
     typed = [_typed_field(name, kind) for name, kind in columns.items()]
     return data.select("file_name", "line_no", "file_date", "era", *typed)
 

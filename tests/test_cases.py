@@ -76,8 +76,7 @@ def test_pre_cancel_reported_next_day_does_not_apply(spark):
 
 
 def _applied(spark, rows, **kw):
-    reports = enh_reports(spark, rows)
-    return enh.apply_corrections(enh.pre_cancelled(reports), enh.resolve_corrections(reports, **kw))
+    return enh.apply_corrections(enh_reports(spark, rows), **kw)
 
 
 def W(n, orig, **kw):
@@ -104,10 +103,8 @@ def test_fork_stays_unresolved(spark):
 
 
 def test_orphan_correction_is_kept_or_dropped(spark):
-    reports = enh_reports(spark, [W(31, 30)])
-    resolved = enh.resolve_corrections(reports)
-    assert nums(enh.apply_corrections(enh.pre_cancelled(reports), resolved)) == [31]
-    assert nums(enh.apply_corrections(enh.pre_cancelled(reports), resolved, keep_orphans=False)) == []
+    assert nums(_applied(spark, [W(31, 30)])) == [31]
+    assert nums(_applied(spark, [W(31, 30), {"msg_seq_nb": 10}, W(11, 10)], keep_orphans=False)) == [11]
 
 
 def test_chain_with_new_execution_time_keeps_both(spark):
