@@ -324,12 +324,12 @@ def panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return read_panel_csv(spark, target)
 
 
-def transactions_from_reports(reports: DataFrame) -> DataFrame:
-    """Reconciled, deduplicated transactions of typed reports, without saving a stage."""
-    return ops.dedup_interdealer(_reconciled(reports)).select(*ops.TRANSACTION_COLUMNS)
-
-
 def panel_from_reports(reports: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The daily panel of typed reports: reconcile, screen prices, aggregate; nothing saved."""
-    kept = prices.drop_price_spikes(transactions_from_reports(reports), tiebreak())
+    """The daily panel of typed reports: reconcile, screen prices, aggregate.
+
+    No stage is saved; checkpoints keep steps that are read more than once from running again.
+    """
+    checkpoint_root(reports.sparkSession)
+    trades = ops.dedup_interdealer(_reconciled(reports).checkpoint())
+    kept = prices.drop_price_spikes(trades, tiebreak()).checkpoint()
     return panel_from_filtered(prices.drop_median_outliers(kept, calendar)).select(*PANEL_COLUMNS)
