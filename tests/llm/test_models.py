@@ -34,7 +34,9 @@ def test_language_model(spark, monkeypatch):
     count = Counter(w for i, ws in words.items() if i % 5 != 1 for w in ws)
     total = count.total() + 0.5 * (len(count) + 1)
     model = language_model.train(trained)
-    assert np.allclose((10.0 ** model.log_class.astype(float)).sum(1), 1, atol=1e-4)
+    every = np.arange(len(model.units))
+    for one, two in [(0, 0), (1, 2), (every[-1], 3)]:
+        assert math.isclose((10 ** language_model.log_mixed(model.network, model.tokens, one + 0 * every, two + 0 * every, every)).sum(), 1, abs_tol=1e-4)
     got = language_model.score_texts(docs, model).collect()
     assert len(got) == len(texts)
     for r in got:
@@ -45,6 +47,20 @@ def test_language_model(spark, monkeypatch):
     assert language_model.score_texts(docs, language_model.train(docs.where("false"))).count() == len(texts)
 
 
+def test_language_model_learns_which_word_follows(spark):
+    # Made-up pairs: all words are equally frequent and end alike, and each has a follower of its own.
+    rng = np.random.default_rng(2)
+    pairs = [(f"a{k}xyz", f"b{k}xyz") for k in range(100)]
+    text = lambda: " ".join(w for k in rng.integers(0, 100, 100) for w in pairs[k])
+    docs = spark.createDataFrame([(i, text()) for i in range(300)], "doc_id long, text string")
+    model = language_model.train(docs)
+    assert all(w.encode() in model.units for pair in pairs for w in pair)
+    tried = spark.createDataFrame([(0, "a1xyz b1xyz"), (1, "a1xyz b2xyz")], docs.schema)
+    follows, other = (r.score for r in language_model.score_texts(tried, model).orderBy("doc_id").collect())
+    assert follows > other + 0.5
+    assert len(language_model.train(docs.limit(30)).units) < len(model.units)
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(6)
     points = np.round(rng.normal(size=(400, 8)) + 4 * rng.integers(0, 3, (400, 1)), 3).astype(np.float32)
