@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bondtape.llm import jobs, near_duplicates, quality_classifier, quality_rules
 from bondtape.llm.scratch import saved
@@ -16,8 +17,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_rules.judged(docs).where("rules.kept").drop("rules")
+    """Documents that pass the quality rules, without the lines that fail."""
+    kept = quality_rules.judged(docs).where("rules.kept").drop("rules").withColumn("text", quality_rules.clean_lines(F.col("text")))
+    return kept.withColumn("n_chars", F.length("text"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 
 from texts import ODD, noise, prose
 
+import corpus_pipeline
 from bondtape.llm import quality_rules, url_filter
 from bondtape.llm.url_filter import Rule, UrlModel
 
@@ -72,3 +73,9 @@ def test_model_learns_hosts(spark):
     assert got == {0: "block", 1: "block", 2: "allow", 3: "allow"}
     one_label = url_filter.labelled_urls(spark).where("label = 1")
     assert set(url_filter.fit(one_label).weights) == {0.0}
+
+
+def test_pipeline_drops_failed_lines_of_kept_documents(spark):
+    text = prose(1)[0]
+    docs = spark.createDataFrame([(1, f"{text}\nAll rights reserved.", 0)], "doc_id long, text string, n_chars int")
+    assert [tuple(r) for r in corpus_pipeline.clean_documents(spark, docs, "").collect()] == [(1, text, len(text))]
