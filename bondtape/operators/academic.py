@@ -109,7 +109,7 @@ def post_message_kinds(post: DataFrame, cutover: dt.date = CUTOVER) -> DataFrame
         .when(k["cancel"], "cancel")
         .when(k["reversal"], "reversal")
         .when(k["reversal_of_pre"], "reversal_of_pre")
-        .when(k["trade"], "trade")
+        .when(F.col("trd_st_cd").isin("T", "R"), "trade")
         .otherwise("other")
     )
     return post.groupBy(kind.alias("msg_kind")).agg(F.count(F.lit(1)).alias("n_reports"))

@@ -275,13 +275,13 @@ def apply_corrections(
 def _numbered_reversals(applied: DataFrame) -> DataFrame:
     """Trades and as-of reversals numbered 1..n within their look-alike group.
 
-    Rows with as-of ``X`` or ``D`` take no part. The table is hash-partitioned once on the match
+    Rows with as-of ``X`` or ``D`` take no part; any other code than ``R`` is a trade. The table is hash-partitioned once on the match
     terms; the numbering window (match terms + symbol + kind) and the matching window
     (match terms + number) are both clustered by it, so neither shuffles again.
     """
     asof = F.col("asof_cd")
     frame = (
-        applied.filter(asof.isin("", "A", "R"))
+        applied.filter(~asof.isin("X", "D"))
         .withColumns({"_is_rev": asof == "R", "_tk": terms_key(REVERSAL_MATCH)})
         .repartition("_tk")
     )

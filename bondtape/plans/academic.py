@@ -19,6 +19,7 @@ from bondtape.operators import parties, prices
 from bondtape.operators.bonds import with_terms_as_of
 from bondtape.operators.daily import academic_sample_flags, academic_samples, notional
 from bondtape.sources.calendar import trading_calendar, within_settlement_lag
+from bondtape.sources.csv_files import read_panel_csv, write_csv_files
 from bondtape.sources.stage import ensure_stage, job_folder, restart_folder
 from bondtape.sources.tables import (
     academic_post_reports,
@@ -42,7 +43,7 @@ class AcademicInputs:
 
     pre: DataFrame | None  # None in a restart from saved transactions
     post: DataFrame | None
-    calendar: DataFrame
+    calendar: DataFrame | None  # only the price screens need it
     folder: str
 
 
@@ -55,7 +56,7 @@ def inputs_from_tables(spark: SparkSession, root: str) -> AcademicInputs:
     )
 
 
-def inputs_from_frames(pre_rows: DataFrame, post_rows: DataFrame, calendar: DataFrame, folder: str) -> AcademicInputs:
+def inputs_from_frames(pre_rows: DataFrame, post_rows: DataFrame, calendar: DataFrame | None, folder: str) -> AcademicInputs:
     """Typed inputs from loaded rows whose columns may be a subset of the report tables."""
     return AcademicInputs(academic_pre_reports_from(pre_rows), academic_post_reports_from(post_rows), calendar, folder)
 
@@ -247,6 +248,19 @@ def academic_restart_from_stage(spark: SparkSession, root: str) -> DataFrame:
     return daily_panels(spark, AcademicInputs(None, None, trading_calendar(spark, root), folder))
 
 
+def academic_panels_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """The eight daily samples as eight comma-separated files sorted by bond and date, read back."""
+    inp = inputs_from_tables(spark, root)
+    return export_samples(daily_panels(spark, inp), f"{inp.folder}/csv")
+
+
+def export_samples(panels: DataFrame, folder: str) -> DataFrame:
+    """Writes each daily sample to ``<folder>/<sample>.csv`` and returns the files' rows."""
+    names = list(academic_sample_flags())
+    write_csv_files(panels, folder, "sample", names, ["cusip_id", "trd_exctn_dt"])
+    return read_panel_csv(panels.sparkSession, *(f"{folder}/{name}.csv" for name in names)).select(*panels.columns)
+
+
 def customer_side_price_spread(spark: SparkSession, root: str) -> DataFrame:
     """Daily customer buy price minus customer sell price per bond: a bid-ask proxy."""
     panels = academic_daily_panels(spark, root)

@@ -17,8 +17,8 @@ from bondtape.operators.daily import PANEL_COLUMNS, eligible
 from bondtape.operators.daily import daily_vwap as vwap_panel
 from bondtape.operators.parties import drop_agency_without_commission
 from bondtape.sources.calendar import day_offsets, trading_calendar, within_settlement_lag
-from bondtape.sources.csv_files import export_sorted_csv, read_panel_csv
-from bondtape.sources.stage import checkpoint_root, ensure_stage, job_folder, load_stage, path_exists, restart_folder
+from bondtape.sources.csv_files import read_panel_csv, write_csv_files
+from bondtape.sources.stage import checkpoint_root, ensure_stage, job_folder, load_stage, restart_folder
 from bondtape.sources.tables import ENHANCED, enhanced_reports, read_table
 
 JOB = "enhanced"
@@ -157,11 +157,17 @@ def price_change_series(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _spike_kept(spark: SparkSession, root: str) -> DataFrame:
-    """The spike-filtered transactions, saved once: both medians and the band filter start from them."""
-    return ensure_stage(
-        spark, f"{_folder(spark, root)}/spike_filtered", lambda: prices.drop_price_spikes(transactions_stage(spark, root), tiebreak())
-    )
+def _spike_kept(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The spike-filtered transactions, saved once: both medians and the band filter start from them.
+
+    ``folder``, here and in the steps below, holds saved transactions to go on from.
+    """
+
+    def build() -> DataFrame:
+        transactions = load_stage(spark, f"{folder}/transactions") if folder else transactions_stage(spark, root)
+        return prices.drop_price_spikes(transactions, tiebreak())
+
+    return ensure_stage(spark, f"{folder or _folder(spark, root)}/spike_filtered", build)
 
 
 def price_spike_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -191,13 +197,13 @@ def median_band_filter(spark: SparkSession, root: str) -> DataFrame:
     return price_filtered_stage(spark, root).select(*ops.TRANSACTION_COLUMNS, "median_price", "median_9")
 
 
-def price_filtered_stage(spark: SparkSession, root: str) -> DataFrame:
+def price_filtered_stage(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The price-screened transactions with their medians, saved once."""
 
     def build() -> DataFrame:
-        return prices.drop_median_outliers(_spike_kept(spark, root), trading_calendar(spark, root))
+        return prices.drop_median_outliers(_spike_kept(spark, root, folder), trading_calendar(spark, root))
 
-    return ensure_stage(spark, f"{_folder(spark, root)}/price_filtered", build)
+    return ensure_stage(spark, f"{folder or _folder(spark, root)}/price_filtered", build)
 
 
 def enhanced_clean_base_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -230,14 +236,13 @@ def daily_vwap(spark: SparkSession, root: str) -> DataFrame:
     return vwap_panel(price_filtered_stage(spark, root))
 
 
-def daily_panel_stage(spark: SparkSession, root: str) -> DataFrame:
+def daily_panel_stage(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The Enhanced daily panel, written once from the saved price-screened trades."""
 
     def build() -> DataFrame:
-        filtered = price_filtered_stage(spark, root)
-        return panel_from_filtered(filtered)
+        return panel_from_filtered(price_filtered_stage(spark, root, folder))
 
-    return ensure_stage(spark, f"{_folder(spark, root)}/daily_panel", build)
+    return ensure_stage(spark, f"{folder or _folder(spark, root)}/daily_panel", build)
 
 
 def panel_from_filtered(filtered: DataFrame) -> DataFrame:
@@ -256,14 +261,7 @@ def enhanced_restart_from_stage(spark: SparkSession, root: str) -> DataFrame:
     The table is read only if the stage was left incomplete or the table has changed since.
     """
     folder = restart_folder(spark, root, JOB, "transactions", (ENHANCED,))
-    if folder is None:
-        return enhanced_daily_panel(spark, root)
-
-    def build() -> DataFrame:
-        kept = prices.drop_price_spikes(load_stage(spark, f"{folder}/transactions"), tiebreak())
-        return panel_from_filtered(prices.drop_median_outliers(kept, trading_calendar(spark, root)))
-
-    return ensure_stage(spark, f"{folder}/daily_panel", build).select(*PANEL_COLUMNS)
+    return daily_panel_stage(spark, root, folder).select(*PANEL_COLUMNS)
 
 
 def bond_daily_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -312,16 +310,15 @@ def correction_chain_roots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """The daily panel as one comma-separated file with a header, sorted by bond and date.
+    """The daily panel as one comma-separated file with a header, sorted by bond and date, read back."""
+    return export_panel(enhanced_daily_panel(spark, root), _folder(spark, root))
 
-    The sort runs in parallel (range partitions written as ordered parts); the parts are then
-    joined into the one delivered file. Returns the file read back.
-    """
-    folder = _folder(spark, root)
-    target = f"{folder}/enhanced_daily_panel.csv"
-    if not path_exists(spark, target):
-        export_sorted_csv(spark, enhanced_daily_panel(spark, root), ["cusip_id", "trd_exctn_dt"], f"{folder}/csv_export", target)
-    return read_panel_csv(spark, target)
+
+def export_panel(panel: DataFrame, folder: str) -> DataFrame:
+    """Writes the panel to ``<folder>/enhanced_daily_panel.csv`` and returns the file's rows."""
+    name = "enhanced_daily_panel"
+    write_csv_files(panel.withColumn("sample", F.lit(name)), folder, "sample", [name], ["cusip_id", "trd_exctn_dt"])
+    return read_panel_csv(panel.sparkSession, f"{folder}/{name}.csv").select(*PANEL_COLUMNS)
 
 
 def panel_from_reports(reports: DataFrame, calendar: DataFrame) -> DataFrame:

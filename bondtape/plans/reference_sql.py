@@ -117,7 +117,7 @@ e_trd AS (
   SELECT *, row_number() OVER (
     PARTITION BY cusip_id, bond_sym_id, trd_exctn_dt, entrd_vol_qt, rptd_pr, rpt_side_cd, cntra_mp_id
     ORDER BY trd_exctn_tm NULLS LAST, trd_rpt_dt NULLS LAST, trd_rpt_tm NULLS LAST, msg_seq_nb NULLS LAST) AS seq
-  FROM e_applied WHERE asof_cd IN ('', 'A')),
+  FROM e_applied WHERE asof_cd NOT IN ('R', 'X', 'D')),
 e_pre_rev_removed AS (
   SELECT * EXCLUDE (seq) FROM e_trd t WHERE NOT EXISTS (
     SELECT 1 FROM e_rev r WHERE r.cusip_id = t.cusip_id AND r.seq = t.seq

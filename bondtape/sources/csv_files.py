@@ -1,62 +1,79 @@
-"""Comma-separated deliveries: one sorted file with a header, as daily panels are handed over.
-
-The sort is a range-partitioned sort, so every executor sorts a slice; the ordered part files are
-then joined into the one delivered file through the Hadoop file system API (a byte copy in
-order, without parsing). Part files are written once; the joined file is complete when the parts'
-``_SUCCESS`` marker exists and the target has been renamed into place.
-"""
+"""Comma-separated files: the Enhanced feed as it arrives, and daily panels as they are handed over."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondtape.operators.daily import PANEL_COLUMNS
+from bondtape.sources.feed import typed_text
+from bondtape.sources.tables import ENHANCED_SCHEMA
 
 PANEL_SCHEMA = "cusip_id string, trd_exctn_dt date, clean_price double, volume double, transaction_number bigint"
 
+# Quotes within quoted text are doubled; white space counts.
+FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def has_wrapped_values(spark: SparkSession, path: str) -> bool:
+    """Whether a value of the file has a line break in it.
+
+    Its first line then has an odd number of quotes. In a file without such lines every line is a row.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_enhanced_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The Enhanced feed's reports from one comma-separated file with a header.
+
+    Columns are found by name, in any case and order; one that the file lacks is NULL, or blank if it is
+    text. Text stays as written and is never NULL; unreadable numbers, dates and times are NULL. Times
+    become seconds since midnight. The file is read in parallel unless one of its values has a line break:
+    only a reader that starts at the top can tell where rows begin then.
+    """
+    rows = spark.read.options(**FORMAT, multiLine=has_wrapped_values(spark, path)).csv(path)
+    at = {name.strip().lower(): n for n, name in reversed(list(enumerate(rows.columns)))}
+    rows = rows.toDF(*(f"_{n}" for n in range(len(rows.columns))))
+    kinds = ENHANCED_SCHEMA | {"trd_exctn_tm": "time", "trd_rpt_tm": "time"}
+
+    def column(name: str, kind: str):
+        text = F.col(f"_{at[name]}") if name in at else F.lit(None).cast("string")
+        return typed_text(F.coalesce(text, F.lit("")), kind).alias(name)
+
+    return rows.select(*(column(name, kind) for name, kind in kinds.items()))
+
+
+def write_csv_files(df: DataFrame, folder: str, name: str, names: list[str], sort_by: list[str]) -> None:
+    """Writes the rows of each value of the text column ``name`` to ``<folder>/<value>.csv``, sorted by ``sort_by``.
+
+    ``names`` lists the values; each gets a file, with a header even if it has no rows. Every file is written
+    by one task, which sorts on disk if need be. Files of an earlier run are replaced whole, each in one step.
+    """
+    spark = df.sparkSession
+    parts = f"{folder.rstrip('/')}/_parts-{uuid.uuid4().hex}"
+    columns = [c for c in df.columns if c != name]
+    options = FORMAT | {"dateFormat": "yyyy-MM-dd"}
+    # Spark keeps the order of rows within a file if the column that names the files can't be NULL.
+    ordered = df.select(F.coalesce(name, F.lit("")).alias(name), *columns).repartitionByRange(len(names), name)
+    ordered.sortWithinPartitions(name, *sort_by).write.options(**options).partitionBy(name).csv(parts)
+
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    hadoop = jvm.org.apache.hadoop.fs
+    files = hadoop.FileContext.getFileContext(hadoop.Path(parts).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    replace = gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    for value in names:
+        part = f"{parts}/{name}={value}"
+        if not files.util().exists(hadoop.Path(part)):
+            spark.createDataFrame([], df.select(*columns).schema).write.options(**options).csv(part)
+        written = files.util().globStatus(hadoop.Path(f"{part}/part-*"))[0].getPath()
+        files.rename(written, hadoop.Path(f"{folder.rstrip('/')}/{value}.csv"), replace)
+    files.delete(hadoop.Path(parts), True)
+
 
-def export_sorted_csv(spark: SparkSession, df: DataFrame, sort_by: list[str], parts_dir: str, target: str) -> None:
-    """Write ``df`` sorted by ``sort_by`` as one CSV file with a header at ``target``."""
-    n = max(1, spark.sparkContext.defaultParallelism)
-    ordered = df.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by)
-    (
-        ordered.write.mode("overwrite")
-        .option("header", False)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .csv(parts_dir)
-    )
-    _join_parts(spark, parts_dir, target, ",".join(df.columns))
-
-
-def _join_parts(spark: SparkSession, parts_dir: str, target: str, header: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_dir = jvm.org.apache.hadoop.fs.Path(parts_dir)
-    fs = src_dir.getFileSystem(conf)
-    parts = sorted(
-        (st.getPath() for st in fs.listStatus(src_dir) if st.getPath().getName().startswith("part-")),
-        key=lambda p: p.getName(),
-    )
-    tmp = jvm.org.apache.hadoop.fs.Path(target + ".inprogress")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray((header + "\n").encode()))
-        for part in parts:
-            stream = fs.open(part)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
-    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(target)):
-        raise FileExistsError(target)
-
-
-def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A daily panel CSV read back with its declared types, rows in file order."""
-    df = spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd").schema(PANEL_SCHEMA).csv(path)
-    return df.select(*PANEL_COLUMNS).withColumn("transaction_number", F.col("transaction_number").cast("bigint"))
+def read_panel_csv(spark: SparkSession, *paths: str) -> DataFrame:
+    """Daily panels read back with their types, and the name of each row's file as ``sample``."""
+    rows = spark.read.options(**FORMAT, dateFormat="yyyy-MM-dd").schema(PANEL_SCHEMA).csv(list(paths))
+    return rows.withColumn("sample", F.regexp_extract("_metadata.file_name", r"(.*)\.csv$", 1))

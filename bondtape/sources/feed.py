@@ -109,22 +109,26 @@ def quarantined_lines(lines: DataFrame, stem: str = ACADEMIC_STEM) -> DataFrame:
     )
 
 
-def _typed_field(name: str, kind: str) -> Column:
-    pos = F.array_position(F.col("header"), name)
-    raw = F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int")))
+def typed_text(raw: Column, kind: str) -> Column:
+    """A field's text as ``kind``; unreadable text is NULL."""
     if kind == "string":
-        return raw.alias(name)
-    if kind in ("bigint", "double"):
-        return raw.try_cast(kind).alias(name)
+        return raw
+    if kind in ("bigint", "int", "double"):
+        return raw.try_cast(kind)
     if kind == "date":
-        return parse_date_text(raw).alias(name)
+        return parse_date_text(raw)
     if kind == "date8":
-        return F.when(raw.rlike(r"^[0-9]{8}$"), F.try_to_date(raw, "yyyyMMdd")).alias(name)
+        return F.when(raw.rlike(r"^[0-9]{8}$"), F.try_to_date(raw, "yyyyMMdd"))
     if kind == "time":
-        return parse_time_seconds(raw).alias(name)
+        return parse_time_seconds(raw)
     raise ValueError(kind)
 
 
+def _typed_field(name: str, kind: str) -> Column:
+    pos = F.array_position(F.col("header"), name)
+    return typed_text(F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int"))), kind).alias(name)
+
+
 def load_rows(lines: DataFrame, columns: dict[str, str], era: str | None, stem: str = ACADEMIC_STEM) -> DataFrame:
     """Typed rows of the selected files' well-formed data lines.
 

@@ -3,16 +3,20 @@
 A stage is a Parquet folder. Spark's file committer writes the ``_SUCCESS`` marker only after every
 task has committed, so a folder without it was left by a stopped run and is rebuilt, never read.
 Stages live in the shared folder the cluster names in ``spark.checkpoint.dir``. Each state of an input
-folder gets its own subfolder, so jobs over different inputs never mix, and changed tables are read anew.
+folder and of this library's code gets its own subfolder, so jobs over different inputs never mix, and
+changed tables or rules give new stages.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import tempfile
 from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -66,22 +70,41 @@ def inputs_state(spark: SparkSession, root: str) -> str:
     return _tag("\n".join(sorted(lines)))
 
 
-def job_folder(spark: SparkSession, root: str, job: str) -> str:
-    """The folder for one job's stages over the input tables in ``root``, as they are now."""
-    return f"{checkpoint_root(spark)}/bondtape/{_tag(root.rstrip('/'))}/{inputs_state(spark, root)}/{job}"
+@functools.cache
+def code_state() -> str:
+    """A fingerprint of the code that builds stages."""
+    parts = (files("bondtape") / name for name in ("functions", "operators", "plans", "sources"))
+    modules = sorted((m for part in parts for m in part.iterdir() if m.name.endswith(".py")), key=str)
+    return _tag("\n".join(m.read_text("utf-8") for m in modules))
+
+
+def files_state(files: DataFrame) -> str:
+    """A fingerprint of listed files, given by path, length and modificationTime; few or many."""
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return _tag(str(files.agg(F.count("*"), F.sum(digest)).first()))
+
+
+def job_folder(spark: SparkSession, root: str, job: str, state: str | None = None) -> str:
+    """The folder for one job's stages over the input in ``root``, as that and the code are now.
+
+    ``state`` is the input's fingerprint, by default that of the tables in ``root``.
+    """
+    state = state or inputs_state(spark, root)
+    return f"{checkpoint_root(spark)}/bondtape/{_tag(root.rstrip('/'))}/{state}-{code_state()}/{job}"
 
 
 def restart_folder(spark: SparkSession, root: str, job: str, stage: str, tables: tuple[str, ...]) -> str | None:
     """The job folder whose saved ``stage`` a restart can go on from; None if it must be built.
 
-    That is the one of the present tables. If ``tables`` are no longer all there, it is the one saved last.
+    That is the one of the present tables. If ``tables`` are no longer all there, it is the one that the
+    present code saved last.
     """
     folder = job_folder(spark, root, job)
     if is_complete(spark, f"{folder}/{stage}"):
         return folder
     if all(path_exists(spark, f"{root.rstrip('/')}/{t}.parquet") for t in tables):
         return None
-    saved = found_paths(spark, f"{checkpoint_root(spark)}/bondtape/{_tag(root.rstrip('/'))}/*/{job}/{stage}/_SUCCESS")
+    saved = found_paths(spark, f"{checkpoint_root(spark)}/bondtape/{_tag(root.rstrip('/'))}/*-{code_state()}/{job}/{stage}/_SUCCESS")
     last = max(saved, key=lambda s: s.getModificationTime(), default=None)
     return last and last.getPath().getParent().getParent().toString()
 

@@ -104,7 +104,7 @@ def test_fork_stays_unresolved(spark):
 
 def test_orphan_correction_is_kept_or_dropped(spark):
     assert nums(_applied(spark, [W(31, 30)])) == [31]
-    assert nums(_applied(spark, [W(31, 30), {"msg_seq_nb": 10}, W(11, 10)], keep_orphans=False)) == [11]
+    assert nums(_applied(spark, [W(31, 30, trd_exctn_tm="110000"), {"msg_seq_nb": 10}, W(11, 10)], keep_orphans=False)) == [11]
 
 
 def test_chain_with_new_execution_time_keeps_both(spark):
@@ -122,6 +122,11 @@ def test_chain_roots(spark):
     assert out[50] == (None, None, False)
 
 
+def test_trades_with_any_as_of_code_but_two_stay(spark):
+    rows = [{"msg_seq_nb": n, "asof_cd": code} for n, code in enumerate(["", "A", "L", None, "X", "D"])]
+    assert nums(enh.remove_pre_reversals(enh_reports(spark, rows))) == [0, 1, 2, 3]
+
+
 def test_pre_reversal_removes_earliest_lookalike(spark):
     rows = [
         {"msg_seq_nb": 1, "trd_exctn_tm": "100000"},

@@ -27,8 +27,8 @@ def test_message_kinds(spark):
         ("post", "cancel", 1), ("post", "reversal", 1), ("post", "trade", 1),
         ("pre", "cancel", 1), ("pre", "correction", 1), ("pre", "no_cusip", 1), ("pre", "trade", 1),
     ]
-    post = acad_post(spark, [{}, {"trd_st_cd": "R"}, {"trd_st_cd": "X"}, {"asof_cd": "R"}, {"trd_st_cd": "Y", "trd_exctn_dt": D(2012, 2, 1)}])
-    assert values(acad.post_message_kinds(post), "msg_kind", "n_reports") == [("cancel", 1), ("reversal", 1), ("reversal_of_pre", 1), ("trade", 2)]
+    post = acad_post(spark, [{}, {"trd_st_cd": "R"}, {"trd_st_cd": "X"}, {"asof_cd": "R"}, {"trd_st_cd": "Y", "trd_exctn_dt": D(2012, 2, 1)}, {"asof_cd": "R", "trd_exctn_dt": None}])
+    assert values(acad.post_message_kinds(post), "msg_kind", "n_reports") == [("cancel", 1), ("reversal", 1), ("reversal_of_pre", 1), ("trade", 3)]
     pre = acad_pre(spark, [{}, {"trc_st": "N"}, {"asof_cd": "R"}, {"cusip_id": ""}])
     assert values(acad.pre_message_kinds(pre), "msg_kind", "n_reports") == [("dropped", 1), ("no_cusip", 1), ("reversal", 1), ("trade", 1)]
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from bondtape.plans import academic, enhanced
+from bondtape.sources import stage
 from bondtape.sources.stage import job_folder, path_exists
 from bondtape.streaming.feed_stream import _earlier
 
@@ -45,13 +46,14 @@ def test_restart_needs_no_report_tables(spark, root):
     for table in TABLES[:3]:
         (root / f"{table}.parquet").rename(moved / f"{table}.parquet")
     assert rows(enhanced.enhanced_restart_from_stage(spark, str(root))) == panel
+    assert rows(enhanced.enhanced_restart_from_stage(spark, str(root))) == panel
     assert rows(academic.academic_restart_from_stage(spark, str(root))) == samples
 
 
 def test_stopped_writes_are_made_good(spark, root):
     expected = rows(enhanced.panel_csv_export(spark, str(root)))
     folder = job_folder(spark, str(root), enhanced.JOB).removeprefix("file:")
-    # As left by a stop between writing the parts and joining them, and by one within a stage.
+    # As left by a stop before the file was in place, and by one within a stage.
     shutil.move(f"{folder}/enhanced_daily_panel.csv", root / "aside.csv")
     shutil.move(f"{folder}/transactions/_SUCCESS", root / "aside")
     assert rows(enhanced.panel_csv_export(spark, str(root))) == expected
@@ -59,6 +61,20 @@ def test_stopped_writes_are_made_good(spark, root):
     assert path_exists(spark, f"{folder}/transactions/_SUCCESS")
 
 
+def test_restart_saves_the_filtered_trades(spark, root):
+    enhanced.enhanced_transactions(spark, str(root))
+    folder = job_folder(spark, str(root), enhanced.JOB)
+    assert not path_exists(spark, f"{folder}/price_filtered")
+    enhanced.enhanced_restart_from_stage(spark, str(root))
+    assert path_exists(spark, f"{folder}/price_filtered/_SUCCESS")
+
+
+def test_changed_code_gives_new_stages(spark, root, monkeypatch):
+    before = job_folder(spark, str(root), "job")
+    monkeypatch.setattr(stage, "code_state", lambda: "another")
+    assert job_folder(spark, str(root), "job") != before
+
+
 def test_stream_goes_on_from_a_folder_without_data(spark, tmp_path):
     (tmp_path / "loaded_files" / "batch_id=0" / "_temporary").mkdir(parents=True)
     assert _earlier(spark, str(tmp_path / "loaded_files"), 0) is None
