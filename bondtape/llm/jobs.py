@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondtape.llm import (
-    language_model, near_duplicates, nearest, packing, prefix_encoding, quality_classifier, quality_rules, token_counts, url_filter,
+    hard_negatives, language_model, near_duplicates, nearest, packing, prefix_encoding, quality_classifier, quality_rules,
+    source_divergence, token_counts, token_files, url_filter,
 )
 from bondtape.llm.pieces import BYTE_LEVEL_SPLIT
+from bondtape.llm.scratch import new_path
 from bondtape.sources.tables import read_table
 
 
@@ -80,3 +82,24 @@ def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return nearest.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Position, length and checksum of every document's tokens, each closed by token 2, as read back from their files."""
+    path = new_path(spark)
+    token_files.write_token_ids(read_table(spark, root, "documents"), _vocabulary("word_bpe_49k.json"), 2, path)
+    return token_files.read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms that mark each source."""
+    return source_divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def embedding_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every fiftieth vector.
+
+    Every seventh vector counts under the next label, as if mislabelled, so that some near rows are negatives.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read_table(spark, root, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
