@@ -53,7 +53,7 @@ def test_equals_a_plain_count(spark, min_docs, top, cells):
     rows = documents()
     docs = spark.createDataFrame([(*r, 9, "x") for r in rows], "lang string, source string, text string, n int, start string").repartition(5)
     found, kept = expected(rows, min_docs, top)
-    assert {(r.lang, r.term) for r in frequent_terms(docs, min_docs, first=3).collect()} == kept
+    assert {(r.lang, term) for r in frequent_terms(docs, min_docs, first=3).collect() for term in r.terms} == kept
     assert sorted(map(tuple, source_divergence(docs, min_docs, top, cells).collect())) == found
 
 

@@ -23,7 +23,7 @@ def test_planes_give_the_ids_back(ids):
 @pytest.mark.parametrize("chunk", [1, 500, token_files.BLOCK])
 def test_files_keep_every_document_in_order(spark, tmp_path, chunk):
     # With a null id, a repeated row, and extra columns that clash with result columns.
-    texts = ODD + noise(100) + prose(20)
+    texts = ODD + noise(1000) + prose(20) + ["<|ENDOFTEXT|> A.B. c., d. .. 3.1, E.", "i\u0307. I\u0307, \xa0x.\xa0"]
     rows = [(3 * n - 50, t, 5, "x") for n, t in enumerate(texts)] + [(None, "no id", 5, "x"), (-50, texts[0], 5, "x"), (7, "a" * 300_000, 5, "x")]
     docs = spark.createDataFrame(rows[::-1], "doc_id long, text string, start int, ids string").repartition(3)
     token_files.write_token_ids(docs, FILE, 2, f"{tmp_path}/ids", chunk)
