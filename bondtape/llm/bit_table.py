@@ -23,7 +23,7 @@ def bit_table(keys: DataFrame, slot: Column, bits: int = BITS) -> np.ndarray:
     return table
 
 
-def has(table: np.ndarray, slot: int) -> bool:
-    """Whether the bit of ``slot`` is set."""
-    slot &= len(table) * 64 - 1
-    return bool(int(table[slot >> 6]) >> (slot & 63) & 1)
+def may_have(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Whether the bit of each of ``slots`` is set."""
+    slots = slots & (len(table) * 64 - 1)
+    return (table[slots >> 6] >> (slots & 63) & 1).astype(bool)

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bondtape.llm.bit_table import bit_table, may_have
 from bondtape.llm.components import components
 from bondtape.llm.pieces import Memo, in_batches
 from bondtape.llm.scratch import saved
@@ -84,7 +85,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Memo(_word_hash)
+        hashes = Memo(_word_hash, 1 << 16)
         for batch in batches:
             sets = [shingles(t.as_py(), width, hashes) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
@@ -103,18 +104,23 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """id and the sorted shingle hashes in one binary value."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+def _sets(docs: DataFrame, needed: DataFrame, width: int) -> DataFrame:
+    """id and the sorted shingle hashes, in one binary value, of the documents whose id is in ``needed``.
+
+    Nearly all others are sorted out by a table of bits before their texts are cut, so that their sets don't travel.
+    """
+    slot = lambda name: F.xxhash64(F.col(name).cast("long"))
+    held = docs.sparkSession.sparkContext.broadcast(bit_table(needed, slot("id")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Memo(_word_hash)
+        hashes, schema = Memo(_word_hash, 1 << 16), pa.schema([("id", pa.int64()), ("elements", pa.binary())])
         for batch in batches:
-            schema = pa.schema([("id", batch.schema.field(0).type), ("elements", pa.binary())])
-            rows = ((i.as_py(), shingles(t.as_py(), width, hashes).tobytes()) for i, t in zip(*batch.columns))
+            batch = batch.filter(pa.array(may_have(held.value, batch.column("slot").to_numpy())))
+            rows = ((i.as_py(), shingles(t.as_py(), width, hashes).tobytes()) for i, t in zip(batch.column("id"), batch.column("text")))
             yield from in_batches(rows, schema, lambda r: 16 + len(r[1]))
 
-    return _texts(docs).mapInArrow(collect, f"id {kind}, elements binary")
+    texts = _texts(docs).select(F.col("doc_id").cast("long").alias("id"), "text", slot("doc_id").alias("slot"))
+    return texts.mapInArrow(collect, "id long, elements binary").join(needed, "id", "left_semi")
 
 
 def _linked(left: bytes, right: bytes, percent: int) -> bool:
@@ -160,7 +166,7 @@ def _candidates(entries: DataFrame, percent: int, firsts: int) -> DataFrame:
     return keys.repartition("bucket").mapInPandas(meet, "a long, b long, bucket long")
 
 
-def _confirmed(pairs: DataFrame, entries: DataFrame, sets: DataFrame, percent: int, least: float) -> DataFrame:
+def _confirmed(pairs: DataFrame, entries: DataFrame, docs: DataFrame, width: int, percent: int, least: float) -> DataFrame:
     """The pairs whose registers allow a link and whose full sets confirm it."""
 
     def possible(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,19 +180,19 @@ def _confirmed(pairs: DataFrame, entries: DataFrame, sets: DataFrame, percent: i
 
     side = lambda s: entries.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("registers").alias(f"r_{s}"))
     close = saved(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(possible, "a long, b long"))
-    needed = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    held = saved(sets.join(needed, "id", "left_semi"))
+    needed = saved(close.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    held = saved(_sets(docs, needed, width))
     part = lambda s: held.select(F.col("id").alias(s), F.col("elements").alias(f"e_{s}"))
     return close.join(part("a"), "a").join(part("b"), "b").mapInPandas(confirm, "a long, b long")
 
 
-def _left_over(members: DataFrame, groups: DataFrame, entries: DataFrame, sets: DataFrame, percent: int, least: float, block: int) -> DataFrame:
+def _left_over(members: DataFrame, groups: DataFrame, entries: DataFrame, docs: DataFrame, width: int, percent: int, least: float, block: int) -> DataFrame:
     """Links between groups that still share a large bucket."""
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("rows")).groupBy("bucket")
     mixed = parts.agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.sum("rows").alias("size"), F.count("*").alias("groups"))
     rows = saved(placed.join(mixed.where("groups > 1").drop("groups"), "bucket"))
-    held = saved(entries.join(sets, "id").join(rows.select("id").distinct(), "id", "left_semi"))
+    held = saved(entries.join(_sets(docs, saved(rows.select("id").distinct()), width), "id"))
     # Block i of all members meets block j of those outside the main group.
     blocks, own = F.ceil(F.col("size") / block).cast("int"), F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / block)).cast("int")
     every = F.sequence(F.lit(0), blocks - 1)
@@ -214,7 +220,7 @@ def _left_over(members: DataFrame, groups: DataFrame, entries: DataFrame, sets:
     return inside.unionByName(outside).join(held, "id").groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75, width: int = 5, firsts: int = 2, least: float = 0.62, block: int = 2000) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, width: int = 5, firsts: int = 2, least: float = 0.5, block: int = 2000) -> DataFrame:
     """Groups of documents linked by 100 * shared shingles >= ``percent`` * shingles of either.
 
     Words are cut at ASCII white space, with A-Z in lower case; a text shorter than ``width`` words is
@@ -223,17 +229,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, width: int = 5, fi
     without words are linked with nothing. Rows with a null id are left out; rows that repeat an id are
     returned each, and the group counts them as one. doc_id must be a whole number; other columns are
     ignored. A link is missed only if its documents agree in no band (about 5 in a million at a
-    similarity of 0.75), or if their estimate is below ``least`` (more than three standard errors off).
+    similarity of 0.75), or if their estimate is below ``least`` (more than five standard errors off).
     """
     seen = saved(sketches(docs, width).withColumn("doc_id", F.col("doc_id").cast("long")))
     full = seen.where("n_shingles > 0")
     entries = saved(full.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")))
-    sets = _sets(docs, width).withColumn("id", F.col("id").cast("long"))
     found = saved(_candidates(entries, percent, firsts))
-    links = saved(_confirmed(found.where("b >= 0").select("a", "b").distinct(), entries, sets, percent, least))
+    links = saved(_confirmed(found.where("b >= 0").select("a", "b").distinct(), entries, docs, width, percent, least))
     groups = components(links)
     members = found.where("b < 0").select(F.col("a").alias("id"), "bucket")
-    more = _left_over(members, groups, entries, sets, percent, least, block)
+    more = _left_over(members, groups, entries, docs, width, percent, least, block)
     groups = components(groups.toDF("a", "b").union(more))
     names = entries.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     named = seen.drop("registers").join(names, "digest", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class WordEncoder:
         self.special = splitter(special)
         self.split = regex.compile(WORD_SPLIT).findall
         self.letters = byte_letters()
-        self.pieces = Memo(self._piece_ids)
+        self.pieces = Memo(self._piece_ids, 1 << 17)
 
     def _piece_ids(self, piece: str) -> bytes:
         if piece.isascii() and piece.isprintable():  # such characters stand for themselves
@@ -62,9 +63,31 @@ class WordEncoder:
         ids = [self._part_ids(p) if n % 2 == 0 else self.special_ids[p] for n, p in enumerate(parts)]
         return b"".join(ids)
 
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """As ``encode``, for each of many texts; a word that repeats among them is looked up once.
+
+        White space and case don't count here, so a full stop or comma after a word can stand apart from it.
+        """
+        special = np.zeros(len(texts), bool)
+        for string in self.special_ids:
+            special |= pc.match_substring(texts, string).to_numpy(zero_copy_only=False)
+        apart = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])(\s|$)", r"\1 \2\3")
+        words = pc.ascii_split_whitespace(apart)
+        coded = words.flatten().dictionary_encode()
+        ids = [self.pieces[word] if word else b"" for word in coded.dictionary.to_pylist()]
+        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        first, ids, at = np.cumsum(length) - length, np.frombuffer(b"".join(ids), np.uint32), coded.indices.to_numpy()
+        length, first = length[at], first[at]
+        ends = np.cumsum(length)
+        ids = ids[np.repeat(first - (ends - length), length) + np.arange(length.sum())]
+        cuts = np.r_[0, ends][words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
+        for n, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+            yield self.encode(texts[n].as_py()) if special[n] else ids[start:stop].tobytes()
+
 
 @functools.lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a vocabulary file, kept from task to task."""
     return WordEncoder(path)
 
 
@@ -79,14 +102,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int) -
     end = array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             schema = pa.schema([batch.schema.field(0), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
             yield from in_batches(pieces(encoder, batch), schema, lambda r: 64 + len(r[4]))
 
     def pieces(encoder: WordEncoder, batch: pa.RecordBatch) -> Iterator[tuple]:
-        for doc, text in zip(*batch.columns):
-            ids, doc = encoder.encode(text.as_py()) + end, doc.as_py()
+        for doc, ids in zip(batch.column(0), encoder.encode_all(batch.column(1))):
+            ids, doc = ids + end, doc.as_py()
             for n, at in enumerate(range(0, len(ids), 4 * size)):
                 part = ids[at : at + 4 * size]
                 yield doc, n, at // 4, len(part) // 4, part
@@ -130,6 +153,7 @@ def pack(items: DataFrame, size: int = 4096, items_per_task: int = 250_000, fan_
     spark = items.sparkSession
     items = items.drop("sequence_id", "offset")
     names = items.columns
+    free = "_" + max([*names, "free"], key=len)  # longer than any other name, so it can't clash
 
     def level(number: int):
         def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,25 +170,25 @@ def pack(items: DataFrame, size: int = 4096, items_per_task: int = 250_000, fan_
             bins, offsets = best_fit(used, size)
             rows["offset"] += offsets[of]
             rows["sequence_id"] = bins[of] + (number << 58 | TaskContext.get().partitionId() << 34)
-            rows["space"] = size - np.bincount(bins, used).astype(np.int64)[bins[of]]
+            rows[free] = size - np.bincount(bins, used).astype(np.int64)[bins[of]]
             yield rows
 
         return fit
 
-    rows = items.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long"), "space": F.lit(0).cast("long")})
+    rows = items.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long"), free: F.lit(0).cast("long")})
     done, number, before = [], 0, None
     schema = rows.schema
     parts = None
     while True:
         rows = saved(rows.mapInPandas(level(number), schema))
-        open_rows, open_bins = rows.where("space > 0").agg(F.count("*"), F.count_distinct("sequence_id")).first()
+        open_rows, open_bins = rows.where(F.col(free) > 0).agg(F.count("*"), F.count_distinct("sequence_id")).first()
         parts = parts or rows.rdd.getNumPartitions()
         last = parts == 1 or open_bins < 2 or (before is not None and open_bins >= before)
-        done.append(rows if last else rows.where("space = 0"))
+        done.append(rows if last else rows.where(F.col(free) == 0))
         if last:
             break
         before, number = open_bins, number + 1
         parts = max(-(-parts // fan_in), -(-open_rows // items_per_task))
-        rows = rows.where("space > 0").repartition(parts, "sequence_id")
+        rows = rows.where(F.col(free) > 0).repartition(parts, "sequence_id")
     packed = functools.reduce(DataFrame.unionByName, done)
     return packed.select(*names, "sequence_id", "offset")

@@ -84,10 +84,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Model:
     """
     drawn = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").selectExpr("doc_id AS labelled_id", "CAST(quality AS double) AS label")
     drawn = drawn.orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(sample)
-    texts = docs.join(F.broadcast(drawn), docs["doc_id"] == drawn["labelled_id"]).select(docs["text"], "label")
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id")).select("text", "label")
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Memo(_hashes)
+        hashes = Memo(_hashes, 1 << 16)
         for batch in batches:
             for text, label in zip(*batch.columns):
                 buckets, times = np.unique(features(text.as_py() or "", hashes), return_counts=True)
@@ -109,7 +109,7 @@ def with_scores(docs: DataFrame, model: Model, name: str = "score") -> DataFrame
     text = docs.columns.index("text")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Memo(_hashes)
+        hashes = Memo(_hashes, 1 << 16)
         for batch in batches:
             scores = pa.array((score(weights.value, features(t.as_py() or "", hashes)) for t in batch.column(text)), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, name])

@@ -12,19 +12,17 @@ leaves none behind. The table ``parts`` has the number of ids before the chunks
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from bondtape.llm.packing import WordEncoder
+from bondtape.llm.packing import word_encoder
 from bondtape.llm.pieces import in_batches
 
 BLOCK = 1 << 16  # ids
@@ -45,33 +43,6 @@ def from_planes(planes: Iterable[bytes]) -> bytes:
     return b"".join(np.stack(columns[at : at + _WIDTH], axis=1).tobytes() for at in range(0, len(columns), _WIDTH))
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
-def encode_all(encoder: WordEncoder, texts: pa.Array) -> Iterator[bytes]:
-    """The ids of each text, as ``encoder`` gives them; a word that repeats among the texts is looked up once.
-
-    The vocabulary drops white space and case, so a full stop or comma after a word can stand apart from it.
-    """
-    special = np.zeros(len(texts), bool)
-    for string in encoder.special_ids:
-        special |= pc.match_substring(texts, string).to_numpy(zero_copy_only=False)
-    apart = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])(\s|$)", r"\1 \2\3")
-    words = pc.ascii_split_whitespace(apart)
-    coded = words.flatten().dictionary_encode()
-    ids = [encoder.pieces[word] if word else b"" for word in coded.dictionary.to_pylist()]
-    length = np.fromiter(map(len, ids), np.int64, len(ids)) // _WIDTH
-    first, ids, at = np.cumsum(length) - length, np.frombuffer(b"".join(ids), np.uint32), coded.indices.to_numpy()
-    length, first = length[at], first[at]
-    ends = np.cumsum(length)
-    ids = ids[np.repeat(first - (ends - length), length) + np.arange(length.sum())]
-    cuts = np.r_[0, ends][words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
-    for n, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-        yield encoder.encode(texts[n].as_py()) if special[n] else ids[start:stop].tobytes()
-
-
 def write_token_ids(docs: DataFrame, tokenizer_file: str, end_id: int, path: str, chunk: int = 4 * BLOCK) -> None:
     """Writes the ids of each document and ``end_id``, in ascending order of doc_id, to the new folder ``path``.
 
@@ -85,14 +56,14 @@ def write_token_ids(docs: DataFrame, tokenizer_file: str, end_id: int, path: str
     ])
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoder, part, first = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, first = word_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         held, names, size = [], [], 0
 
         def closed() -> tuple:
             return part, first, size, names, [len(ids) // _WIDTH for ids in held], to_planes(b"".join(held))
 
         for batch in batches:
-            for doc, ids in zip(batch.column(0), encode_all(encoder, batch.column(1))):
+            for doc, ids in zip(batch.column(0), encoder.encode_all(batch.column(1))):
                 held.append(ids + end)
                 names.append(doc.as_py())
                 size += len(held[-1]) // _WIDTH

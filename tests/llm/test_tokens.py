@@ -85,3 +85,8 @@ def test_empty_tables(docs):
     assert token_counts.count_tokens(none, f"{FILES}/byte_bpe_50k.json").count() == 0
     assert prefix_encoding.encode_texts(none, f"{FILES}/byte_bpe_multi_50k.tiktoken", BYTE_LEVEL_SPLIT).count() == 0
     assert packing.pack(packing.token_pieces(none, f"{FILES}/word_bpe_49k.json", 1, 64), 64).count() == 0
+
+
+def test_packing_carries_columns_whatever_their_names(spark):
+    items = spark.range(50).selectExpr("id", "id % 9 + 1 AS length", "'mine' AS space", "'mine' AS _free")
+    assert set(packing.pack(items, 20).select("space", "_free").distinct().collect()) == {("mine", "mine")}
