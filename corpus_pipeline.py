@@ -1,4 +1,9 @@
-"""The corpus pipeline: from raw documents to packed training sequences."""
+"""The corpus pipeline: from raw documents to packed training sequences.
+
+Stages keep the columns of their input, but for the last, and work on any others beside doc_id and text. A null
+text is empty, so the rules reject it. Rows that repeat a doc_id and text count once from the near duplicates
+on; documents without a doc_id can't be grouped and stay. An empty table gives no sequences.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +23,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def clean_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fail."""
-    kept = quality_rules.judged(docs).where("rules.kept").drop("rules").withColumn("text", quality_rules.clean_lines(F.col("text")))
+    kept = docs.where(quality_rules.verdict(F.col("text"))["kept"]).withColumn("text", quality_rules.clean_lines(F.col("text")))
     return kept.withColumn("n_chars", F.length("text"))
 
 
