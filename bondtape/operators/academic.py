@@ -217,8 +217,10 @@ def pre_reversal_set(pre: DataFrame, post: DataFrame, cutover: dt.date = CUTOVER
     return stacked.groupBy(*REVERSAL_IDENTITY).agg(F.min("bond_sym_id").alias("bond_sym_id")).select(*REVERSAL_COLUMNS)
 
 
-def _reversal_frame(pre: DataFrame, post: DataFrame, cutover: dt.date, match_dealer: bool) -> DataFrame:
-    """Trades and reversals numbered and paired, every flag a window on one partitioning.
+def matched_reports(pre: DataFrame, post: DataFrame, cutover: dt.date = CUTOVER, match_dealer: bool = False) -> DataFrame:
+    """Pre-cutover trades and reversals, numbered and paired; the steps below pick their rows by the flags.
+
+    Every flag is a window on one partitioning.
 
     ``_seq`` numbers rows of one kind within (terms, dealer) by report time, execution time and
     record number. A trade is paired when a reversal of the same terms (and dealer, with
@@ -253,32 +255,34 @@ def _reversal_frame(pre: DataFrame, post: DataFrame, cutover: dt.date, match_dea
     return frame.withColumn("_removed", F.max("_paired").over(Window.partitionBy("_tk", *REMOVAL_KEYS)))
 
 
-def reversal_pairs(pre: DataFrame, post: DataFrame, cutover: dt.date = CUTOVER, match_dealer: bool = False) -> DataFrame:
+def reversals(matched: DataFrame) -> DataFrame:
+    """The reversals that took part, as ``pre_reversal_set`` gives them."""
+    return matched.filter("_is_rev").select(*REVERSAL_COLUMNS)
+
+
+def reversal_pairs(matched: DataFrame) -> DataFrame:
     """Pre-cutover trades paired one to one with a later reversal, one row per record."""
-    frame = _reversal_frame(pre, post, cutover, match_dealer)
-    return frame.filter(F.col("_paired")).select(*PAIR_COLUMNS).dropDuplicates(["rec_ct_nb", "trd_exctn_dt", "cusip_id"])
+    return matched.filter(F.col("_paired")).select(*PAIR_COLUMNS).dropDuplicates(["rec_ct_nb", "trd_exctn_dt", "cusip_id"])
 
 
-def unmatched_reversals(pre: DataFrame, post: DataFrame, cutover: dt.date = CUTOVER) -> DataFrame:
+def unmatched_reversals(matched: DataFrame) -> DataFrame:
     """Reversals that reverse no trade, with the first reason that applies."""
-    frame = _reversal_frame(pre, post, cutover, match_dealer=False).filter(F.col("_is_rev"))
     passes = F.coalesce(F.col("_earliest_trade_ts") <= F.col("_ts"), F.lit(False))
     reason = (
         F.when(F.col("_term_trades") == 0, "no_terms")
         .when(F.col("_kth_trades") == 0, "no_kth_trade")
         .otherwise("reported_before")
     )
-    return frame.filter(~passes).select(*REVERSAL_COLUMNS, reason.alias("reason"))
+    return matched.filter("_is_rev").filter(~passes).select(*REVERSAL_COLUMNS, reason.alias("reason"))
 
 
-def pre_reconciled(pre: DataFrame, post: DataFrame, cutover: dt.date = CUTOVER, match_dealer: bool = False) -> DataFrame:
+def pre_reconciled(matched: DataFrame) -> DataFrame:
     """Pre-cutover trades minus every trade equal on the removal keys to a reversed trade.
 
     Removal keys contain the match terms, so the removal is one more window on the same
     partitioning: no join back to the trades.
     """
-    frame = _reversal_frame(pre, post, cutover, match_dealer)
-    kept = frame.filter(~F.col("_is_rev") & ~F.col("_removed"))
+    kept = matched.filter(~F.col("_is_rev") & ~F.col("_removed"))
     return kept.select(
         F.lit("pre").alias("era"),
         "rec_ct_nb", "cusip_id", "bond_sym_id", "trd_exctn_dt",

@@ -254,22 +254,31 @@ def apply_corrections(
 ) -> DataFrame:
     """Pre-cutover trades after same-day cancels, corrected ones replaced by their last correction.
 
-    Drops the distinct trades whose (bond, execution date, number) is a resolved original, then
-    appends the resolved corrections: all of them by default, or with ``keep_orphans=False`` only
-    those whose original trade is present. Cancels, replacements and repeats are found on one
-    partitioning of the trades.
+    See ``corrected`` for the rules.
     """
     resolved = resolve_corrections(reports, cutover, multi_pair)
+    return corrected(live_trades(reports, resolved, cutover), resolved, keep_orphans)
+
+
+def live_trades(reports: DataFrame, resolved: DataFrame, cutover: dt.date = CUTOVER) -> DataFrame:
+    """The rows of ``pre_cancelled``, with ``_replaced``: whether one of the resolved corrections replaces the trade.
+
+    Cancels and replacements are found on one partitioning of the trades.
+    """
     frame = _pre_cancel_frame(reports, cutover, resolved)
-    live = frame.filter((F.col("trc_st") == "T") & ~F.col("_has_cancel") & ~F.col("_replaced"))
+    return frame.filter((F.col("trc_st") == "T") & ~F.col("_has_cancel")).select(*reports.columns, "_link", "_replaced")
+
+
+def corrected(live: DataFrame, resolved: DataFrame, keep_orphans: bool = True) -> DataFrame:
+    """Drops the distinct trades whose (bond, execution date, number) is a resolved original, then appends the corrections.
+
+    These are all the resolved ones, or with ``keep_orphans=False`` only those whose original trade is present.
+    """
     # The link stays until repeats are gone: it keeps equal rows in the partition they are in.
-    kept = live.select(*reports.columns, "_link").distinct().drop("_link")
-    corrections = resolved
+    kept = live.filter(~F.col("_replaced")).drop("_replaced").distinct().drop("_link")
     if not keep_orphans:
-        corrections = semi_join(
-            resolved, pre_cancelled(reports, cutover), ["cusip_id", "trd_exctn_dt", ("orig_msg_seq_nb", "msg_seq_nb")]
-        )
-    return kept.unionByName(corrections)
+        resolved = semi_join(resolved, live, ["cusip_id", "trd_exctn_dt", ("orig_msg_seq_nb", "msg_seq_nb")])
+    return kept.unionByName(resolved)
 
 
 def _numbered_reversals(applied: DataFrame) -> DataFrame:

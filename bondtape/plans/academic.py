@@ -64,17 +64,25 @@ def inputs_from_frames(pre_rows: DataFrame, post_rows: DataFrame, calendar: Data
 # ---------------------------------------------------------------- pipeline steps
 
 
-def reconciled(inp: AcademicInputs) -> DataFrame:
+def post_stage(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
+    """The reconciled post-cutover trades, saved: listings and counts start from them."""
+    return ensure_stage(spark, f"{inp.folder}/post_reconciled", lambda: ops.post_reconciled(inp.post))
+
+
+def matched_stage(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
+    """Pre-cutover trades and reversals with their matches, saved: all that depends on the matches starts from them."""
+    return ensure_stage(spark, f"{inp.folder}/pre_matched", lambda: ops.matched_reports(inp.pre, inp.post))
+
+
+def reconciled(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
     """Both eras reconciled and stacked, before the party steps."""
-    post = ops.post_reconciled(inp.post)
-    pre = ops.pre_reconciled(inp.pre, inp.post)
-    return post.unionByName(pre)
+    return post_stage(spark, inp).unionByName(ops.pre_reconciled(matched_stage(spark, inp)))
 
 
 def transactions_stage(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
     """Reconciled transactions with mirrors, saved as the stage later steps restart from."""
     return ensure_stage(
-        spark, f"{inp.folder}/transactions", lambda: parties.with_mirrors(reconciled(inp)).select(*STAGE_COLUMNS)
+        spark, f"{inp.folder}/transactions", lambda: parties.with_mirrors(reconciled(spark, inp)).select(*STAGE_COLUMNS)
     )
 
 
@@ -128,50 +136,49 @@ def academic_pre_message_kinds(spark: SparkSession, root: str) -> DataFrame:
 
 def academic_post_reconciled(spark: SparkSession, root: str) -> DataFrame:
     """Post-cutover trades surviving cancels, corrections and reversals by control number."""
-    return ops.post_reconciled(academic_post_reports(spark, root)).select(*ops.TRANSACTION_COLUMNS)
+    return post_stage(spark, inputs_from_tables(spark, root)).select(*ops.TRANSACTION_COLUMNS)
 
 
 def academic_pre_reversal_set(spark: SparkSession, root: str) -> DataFrame:
     """Reversals of pre-cutover trades from both files, deduplicated."""
-    return ops.pre_reversal_set(academic_pre_reports(spark, root), academic_post_reports(spark, root))
+    return ops.reversals(matched_stage(spark, inputs_from_tables(spark, root)))
 
 
 def academic_reversal_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pre-cutover trades matched one to one with a later reversal of the same terms."""
-    return ops.reversal_pairs(academic_pre_reports(spark, root), academic_post_reports(spark, root))
+    return ops.reversal_pairs(matched_stage(spark, inputs_from_tables(spark, root)))
 
 
 def academic_unmatched_reversals(spark: SparkSession, root: str) -> DataFrame:
     """Reversals that reverse no trade, and why."""
-    return ops.unmatched_reversals(academic_pre_reports(spark, root), academic_post_reports(spark, root))
+    return ops.unmatched_reversals(matched_stage(spark, inputs_from_tables(spark, root)))
 
 
 def academic_reversal_match_rate(spark: SparkSession, root: str) -> DataFrame:
     """Reversed trades over pre-cutover reversals."""
-    pre, post = academic_pre_reports(spark, root), academic_post_reports(spark, root)
-    return ops.reversal_match_rate(ops.reversal_pairs(pre, post), ops.pre_reversal_set(pre, post))
+    matched = matched_stage(spark, inputs_from_tables(spark, root))
+    return ops.reversal_match_rate(ops.reversal_pairs(matched), ops.reversals(matched))
 
 
 def academic_pre_reconciled(spark: SparkSession, root: str) -> DataFrame:
     """Pre-cutover trades after dropped reports and reversed trades are removed."""
-    kept = ops.pre_reconciled(academic_pre_reports(spark, root), academic_post_reports(spark, root))
-    return kept.select(*ops.TRANSACTION_COLUMNS)
+    return ops.pre_reconciled(matched_stage(spark, inputs_from_tables(spark, root))).select(*ops.TRANSACTION_COLUMNS)
 
 
 def academic_pre_reconciled_dealer_match(spark: SparkSession, root: str) -> DataFrame:
     """As the pre-cutover reconciliation, a reversal removing only its own dealer's trades."""
-    kept = ops.pre_reconciled(academic_pre_reports(spark, root), academic_post_reports(spark, root), match_dealer=True)
-    return kept.select(*ops.TRANSACTION_COLUMNS)
+    matched = ops.matched_reports(academic_pre_reports(spark, root), academic_post_reports(spark, root), match_dealer=True)
+    return ops.pre_reconciled(matched).select(*ops.TRANSACTION_COLUMNS)
 
 
 def wash_trade_listing(spark: SparkSession, root: str) -> DataFrame:
     """Reconciled trades whose reporting dealer is also the counterparty."""
-    return parties.wash_trades(reconciled(inputs_from_tables(spark, root))).select(*ops.TRANSACTION_COLUMNS)
+    return parties.wash_trades(reconciled(spark, inputs_from_tables(spark, root))).select(*ops.TRANSACTION_COLUMNS)
 
 
 def locked_in_mirrors(spark: SparkSession, root: str) -> DataFrame:
     """The missing second side of each locked-in trade."""
-    return parties.locked_in_mirrors(reconciled(inputs_from_tables(spark, root))).select(*ops.TRANSACTION_COLUMNS)
+    return parties.locked_in_mirrors(reconciled(spark, inputs_from_tables(spark, root))).select(*ops.TRANSACTION_COLUMNS)
 
 
 def academic_transactions(spark: SparkSession, root: str) -> DataFrame:

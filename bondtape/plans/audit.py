@@ -1,7 +1,8 @@
 """Audit tables across both feeds: rows left after each cleaning stage.
 
-Each stage count is a one-row aggregate; the aggregates are stacked into one DataFrame, so the
-whole audit is one Spark job over the shared stages and is written as a table.
+Every step counted is a saved stage or picks rows of one by a flag, so the audit repeats no
+reconciliation: most counts come from the stages' file footers. The aggregates are stacked into one
+DataFrame and written as a table.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ STAGES: list[tuple[str, str, Query]] = [
     ("enhanced", "post_reconciled", enhanced.enhanced_post_reconciled),
     ("enhanced", "pre_cancelled", enhanced.enhanced_pre_cancelled),
     ("enhanced", "corrections_applied", enhanced.enhanced_corrections_applied),
-    ("enhanced", "pre_reversals_removed", enhanced.enhanced_pre_reversals_removed),
+    ("enhanced", "pre_reversals_removed", enhanced.pre_reconciled),
     ("enhanced", "transactions", enhanced.enhanced_transactions),
     ("enhanced", "price_filtered", enhanced.price_filtered_stage),
 ]

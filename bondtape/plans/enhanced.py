@@ -48,12 +48,12 @@ def status_code_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def enhanced_post_reconciled(spark: SparkSession, root: str) -> DataFrame:
     """Post-cutover trades left after cancels and reversals matched on terms and number."""
-    return ops.post_reconciled(enhanced_reports(spark, root)).select(*ops.TRANSACTION_COLUMNS)
+    return _stacked(spark, root).filter("era = 'post'").select(*ops.TRANSACTION_COLUMNS)
 
 
 def enhanced_pre_cancelled(spark: SparkSession, root: str) -> DataFrame:
     """Pre-cutover trades left after same-day cancellations."""
-    return ops.pre_cancelled(enhanced_reports(spark, root)).select(*ops.PRE_COLUMNS)
+    return _live(spark, root).select(*ops.PRE_COLUMNS)
 
 
 def enhanced_cancel_match_count(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +68,7 @@ def enhanced_unmatched_cancels(spark: SparkSession, root: str) -> DataFrame:
 
 def enhanced_correction_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Correction chains collapsed to (last correction, original replaced)."""
-    return ops.resolve_corrections(enhanced_reports(spark, root)).select(*ops.PRE_COLUMNS)
+    return _resolved(spark, root).select(*ops.PRE_COLUMNS)
 
 
 def enhanced_corrections_multi_pair(spark: SparkSession, root: str) -> DataFrame:
@@ -76,8 +76,19 @@ def enhanced_corrections_multi_pair(spark: SparkSession, root: str) -> DataFrame
     return ops.resolve_corrections(enhanced_reports(spark, root), multi_pair=True).select(*ops.PRE_COLUMNS)
 
 
-def _applied(spark: SparkSession, root: str, keep_orphans: bool = True) -> DataFrame:
-    return ops.apply_corrections(enhanced_reports(spark, root), keep_orphans=keep_orphans)
+def _resolved(spark: SparkSession, root: str) -> DataFrame:
+    """The last correction of each resolved chain, saved, as it replaces trades and joins them too."""
+    return ensure_stage(spark, f"{_folder(spark, root)}/corrections", lambda: ops.resolve_corrections(enhanced_reports(spark, root)))
+
+
+def _live(spark: SparkSession, root: str) -> DataFrame:
+    """Pre-cutover trades that no cancel removes, marked where a correction replaces them (saved)."""
+    return ensure_stage(spark, f"{_folder(spark, root)}/pre_cancelled", lambda: ops.live_trades(enhanced_reports(spark, root), _resolved(spark, root)))
+
+
+def _applied(spark: SparkSession, root: str) -> DataFrame:
+    """Pre-cutover trades with corrections applied, saved: reversals are matched and counted on them."""
+    return ensure_stage(spark, f"{_folder(spark, root)}/corrected", lambda: ops.corrected(_live(spark, root), _resolved(spark, root)))
 
 
 def enhanced_corrections_applied(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +98,7 @@ def enhanced_corrections_applied(spark: SparkSession, root: str) -> DataFrame:
 
 def enhanced_corrections_matched_only(spark: SparkSession, root: str) -> DataFrame:
     """Corrections applied, keeping only those that replace a trade present."""
-    return _applied(spark, root, keep_orphans=False).select(*ops.PRE_COLUMNS)
+    return ops.corrected(_live(spark, root), _resolved(spark, root), keep_orphans=False).select(*ops.PRE_COLUMNS)
 
 
 def enhanced_pre_reversals_removed(spark: SparkSession, root: str) -> DataFrame:
@@ -100,16 +111,21 @@ def enhanced_reversal_match_rate(spark: SparkSession, root: str) -> DataFrame:
     return ops.reversal_match_rate(_applied(spark, root))
 
 
-def _reconciled(reports: DataFrame) -> DataFrame:
-    """Reconciled post-cutover trades stacked with reconciled pre-cutover trades."""
-    post = ops.post_reconciled(reports).select(*ops.TRANSACTION_COLUMNS)
-    pre = ops.remove_pre_reversals(ops.apply_corrections(reports)).select(*ops.TRANSACTION_COLUMNS)
+def _reconciled(reports: DataFrame, applied: DataFrame) -> DataFrame:
+    """Reconciled post-cutover trades stacked with reconciled pre-cutover trades, given with corrections applied."""
+    post = ops.post_reconciled(reports).select(F.lit("post").alias("era"), *ops.TRANSACTION_COLUMNS)
+    pre = ops.remove_pre_reversals(applied).select(F.lit("pre").alias("era"), *ops.TRANSACTION_COLUMNS)
     return post.unionByName(pre)
 
 
 def _stacked(spark: SparkSession, root: str) -> DataFrame:
     """The reconciled trades of both eras, saved once, as the interdealer step reads them twice."""
-    return ensure_stage(spark, f"{_folder(spark, root)}/reconciled", lambda: _reconciled(enhanced_reports(spark, root)))
+    return ensure_stage(spark, f"{_folder(spark, root)}/reconciled", lambda: _reconciled(enhanced_reports(spark, root), _applied(spark, root)))
+
+
+def pre_reconciled(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of ``enhanced_pre_reversals_removed`` as they were saved, with the columns of transactions."""
+    return _stacked(spark, root).filter("era = 'pre'")
 
 
 def enhanced_interdealer_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -327,6 +343,6 @@ def panel_from_reports(reports: DataFrame, calendar: DataFrame) -> DataFrame:
     No stage is saved; checkpoints keep steps that are read more than once from running again.
     """
     checkpoint_root(reports.sparkSession)
-    trades = ops.dedup_interdealer(_reconciled(reports).checkpoint())
+    trades = ops.dedup_interdealer(_reconciled(reports, ops.apply_corrections(reports)).checkpoint())
     kept = prices.drop_price_spikes(trades, tiebreak()).checkpoint()
     return panel_from_filtered(prices.drop_median_outliers(kept, calendar)).select(*PANEL_COLUMNS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondtape.operators.bonds import latest_terms
+from bondtape.operators.bonds import latest_terms, terms_history
 from bondtape.plans import academic
 from bondtape.sources import feed
 from bondtape.sources.calendar import trading_calendar
@@ -94,6 +94,11 @@ def bond_master_latest(spark: SparkSession, root: str) -> DataFrame:
     return latest_terms(read_table(spark, root, BOND_SNAPSHOTS))
 
 
+def bond_terms_history(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each bond had which terms."""
+    return terms_history(read_table(spark, root, BOND_SNAPSHOTS))
+
+
 def academic_feed_to_panels(spark: SparkSession, root: str) -> DataFrame:
     """The whole Academic job from raw files: load both eras, reconcile, screen, eight samples."""
     pre = era_stage(spark, root, "pre")

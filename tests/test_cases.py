@@ -181,7 +181,7 @@ def test_late_reversal_removes_pre_cutover_trade(spark):
     pre = acad_pre(spark, [{"rec_ct_nb": 1, "trd_exctn_dt": D(2012, 2, 1), "trd_rpt_dt": D(2012, 2, 1)}])
     post = acad_post(spark, [{"rec_ct_nb": 9, "trd_exctn_dt": D(2012, 2, 1), "trd_rpt_dt": D(2012, 2, 8),
                               "trd_st_cd": "Y", "exctn_tm": "100000"}])
-    assert acad.pre_reconciled(pre, post).count() == 0
+    assert acad.pre_reconciled(acad.matched_reports(pre, post)).count() == 0
 
 
 def test_reversal_removes_earlier_lookalike_only_if_reported_later(spark):
@@ -191,10 +191,10 @@ def test_reversal_removes_earlier_lookalike_only_if_reported_later(spark):
         {"rec_ct_nb": 3, "trd_rpt_tm": "130000", "asof_cd": "R"},
     ])
     post = acad_post(spark, [])
-    assert nums(acad.pre_reconciled(pre, post), "rec_ct_nb") == [2]
+    assert nums(acad.pre_reconciled(acad.matched_reports(pre, post)), "rec_ct_nb") == [2]
     early = acad_pre(spark, [{"rec_ct_nb": 1, "trd_rpt_tm": "120000"}, {"rec_ct_nb": 3, "trd_rpt_tm": "090000", "asof_cd": "R"}])
-    assert nums(acad.pre_reconciled(early, post), "rec_ct_nb") == [1]
-    assert [r["reason"] for r in acad.unmatched_reversals(early, post).collect()] == ["reported_before"]
+    assert nums(acad.pre_reconciled(acad.matched_reports(early, post)), "rec_ct_nb") == [1]
+    assert [r["reason"] for r in acad.unmatched_reversals(acad.matched_reports(early, post)).collect()] == ["reported_before"]
 
 
 def test_reversal_ignores_dealer_unless_asked(spark):
@@ -204,13 +204,13 @@ def test_reversal_ignores_dealer_unless_asked(spark):
         {"rec_ct_nb": 3, "rptg_mkt_mp_id": "D1", "asof_cd": "R", "trd_rpt_tm": "150000"},
     ])
     post = acad_post(spark, [])
-    assert nums(acad.pre_reconciled(pre, post), "rec_ct_nb") == []
-    assert nums(acad.pre_reconciled(pre, post, match_dealer=True), "rec_ct_nb") == [2]
+    assert nums(acad.pre_reconciled(acad.matched_reports(pre, post)), "rec_ct_nb") == []
+    assert nums(acad.pre_reconciled(acad.matched_reports(pre, post, match_dealer=True)), "rec_ct_nb") == [2]
 
 
 def _tx(spark, rows):
     pre = acad_pre(spark, rows)
-    return parties.with_mirrors(acad.pre_reconciled(pre, acad_post(spark, [])))
+    return parties.with_mirrors(acad.pre_reconciled(acad.matched_reports(pre, acad_post(spark, []))))
 
 
 def test_give_up_to_counterparty_is_a_wash_trade(spark):

@@ -1,6 +1,7 @@
 """Whole jobs over small tables that the tests write; all trades and bonds are made up."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from bondtape.operators import academic as acad
 from bondtape.operators import enhanced as enh
 from bondtape.operators import parties
-from bondtape.operators.bonds import latest_terms, with_terms_as_of
+from bondtape.operators.bonds import latest_terms, terms_history, with_terms_as_of
 from bondtape.sources import feed
 from bondtape.sources.calendar import within_settlement_lag
 from test_cases import acad_post, acad_pre, enh_reports
@@ -38,7 +39,7 @@ def test_reversal_match_rates(spark):
     assert values(enh.reversal_match_rate(enh_reports(spark, rows)), "n_matched", "n_reversals", "match_rate") == [(1, 2, 0.5)]
     pre = acad_pre(spark, [{"rec_ct_nb": 1}, {"rec_ct_nb": 2, "asof_cd": "R", "trd_rpt_tm": "160000"}, {"rec_ct_nb": 3, "asof_cd": "R", "rptd_pr": 7.0}])
     post = acad_post(spark, [])
-    rate = acad.reversal_match_rate(acad.reversal_pairs(pre, post), acad.pre_reversal_set(pre, post))
+    rate = acad.reversal_match_rate(acad.reversal_pairs(acad.matched_reports(pre, post)), acad.pre_reversal_set(pre, post))
     assert values(rate, "n_matched", "n_reversals", "match_rate") == [(1, 2, 0.5)]
 
 
@@ -62,7 +63,7 @@ def transactions(spark):
         {"rec_ct_nb": 2, "trd_exctn_dt": D(2011, 11, 2), "rpt_side_cd": "S", "entrd_vol_qt": 4000.0, "sell_cpcty_cd": "A", "cmsn_trd_fl": "N", "sale_cndtn2_cd": "W"},
         {"rec_ct_nb": 3, "cntra_mp_id": "D1"},
     ])
-    reconciled = acad.pre_reconciled(pre, acad_post(spark, []))
+    reconciled = acad.pre_reconciled(acad.matched_reports(pre, acad_post(spark, [])))
     assert values(parties.wash_trades(reconciled), "rec_ct_nb") == [(3,)]
     return parties.with_mirrors(reconciled)
 
@@ -102,6 +103,21 @@ def test_bond_terms_as_of_the_day(spark):
     assert values(latest_terms(snapshots), "cusip_id", "issuer_nm", "cpn_rt") == [("B1", "new", None), ("B2", "late", 1.0)]
 
 
+def test_terms_history_lists_the_snapshots(spark):
+    rng, days = random.Random(3), [D(2012, m, 28) for m in range(1, 11)]
+    rows = [(f"B{b}", day, rng.choice(["Name", "Name ", "NAME", None]), rng.choice([5.0, None])) for b in range(12) for day in days if rng.random() < 0.8]
+    rows += [("C", day, "same", None) for day in days if day.month != 4] + rows[:7]
+    snapshots = spark.createDataFrame(rows, "cusip_id string, snapshot_dt date, issuer_nm string, cpn_rt double")
+    spans = [tuple(r) for r in terms_history(snapshots).collect()]
+    inside = lambda span: [day for day in days if span[1] <= day <= span[2]]
+    assert sorted(((s[0], day, *s[4:]) for s in spans for day in inside(s)), key=str) == sorted(set(rows), key=str)
+    assert all(s[3] == len(inside(s)) for s in spans)
+    # No interval could be longer: the next snapshot day has other terms or none.
+    following = {(s[0], day, *s[4:]) for s in spans for day in days[days.index(s[2]) + 1 :][:1]}
+    assert not following & set(rows)
+    assert sorted(s[1:4] for s in spans if s[0] == "C") == [(days[0], days[2], 3), (days[4], days[9], 6)]
+
+
 def test_delivery_lines_load_or_are_quarantined(spark):
     name = "a/2012/0044-CORP-academic-data-2012-01-{}.txt".format
     lines = [

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from bondtape.plans import academic, enhanced
+from bondtape.plans import academic, audit, enhanced
 from bondtape.sources import stage
 from bondtape.sources.stage import job_folder, path_exists
 from bondtape.streaming.feed_stream import _earlier
@@ -75,6 +75,17 @@ def test_changed_code_gives_new_stages(spark, root, monkeypatch):
     assert job_folder(spark, str(root), "job") != before
 
 
+def test_counts_repeat_no_reconciliation(spark, root):
+    counts = {(r.feed, r.stage): r.row_count for r in audit.stage_row_counts(spark, str(root)).collect()}
+    for feed, name, query in [
+        ("academic", "reversed_trades", academic.academic_reversal_pairs), ("academic", "pre_reversals", academic.academic_pre_reversal_set),
+        ("enhanced", "pre_cancelled", enhanced.enhanced_pre_cancelled), ("enhanced", "pre_reversals_removed", enhanced.enhanced_pre_reversals_removed),
+    ]:
+        assert counts[feed, name] == query(spark, str(root)).count() > 0
+    plan = audit.stage_counts(spark, str(root))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Join" not in plan
+
+
 def test_stream_goes_on_from_a_folder_without_data(spark, tmp_path):
     (tmp_path / "loaded_files" / "batch_id=0" / "_temporary").mkdir(parents=True)
     assert _earlier(spark, str(tmp_path / "loaded_files"), 0) is None
