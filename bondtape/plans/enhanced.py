@@ -337,12 +337,6 @@ def export_panel(panel: DataFrame, folder: str) -> DataFrame:
     return read_panel_csv(panel.sparkSession, f"{folder}/{name}.csv").select(*PANEL_COLUMNS)
 
 
-def panel_from_reports(reports: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The daily panel of typed reports: reconcile, screen prices, aggregate.
-
-    No stage is saved; checkpoints keep steps that are read more than once from running again.
-    """
-    checkpoint_root(reports.sparkSession)
-    trades = ops.dedup_interdealer(_reconciled(reports, ops.apply_corrections(reports)).checkpoint())
-    kept = prices.drop_price_spikes(trades, tiebreak()).checkpoint()
-    return panel_from_filtered(prices.drop_median_outliers(kept, calendar)).select(*PANEL_COLUMNS)
+def transactions_from_reports(reports: DataFrame) -> DataFrame:
+    """The transactions of typed reports, without saved stages; a checkpoint keeps the reconciliation from running twice."""
+    return ops.dedup_interdealer(_reconciled(reports, ops.apply_corrections(reports)).checkpoint()).select(*ops.TRANSACTION_COLUMNS)

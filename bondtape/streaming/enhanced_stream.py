@@ -6,10 +6,9 @@ per micro-batch (a replayed batch overwrites its own output) and derive results
 
 * reconciliation logs post-cutover trades (the pending trades) and the match keys of cancels
   and reversals; the reconciled trades are those with no matching key, one window over both;
-* the panel logs every report and rewrites only the panel partitions of the bonds a batch
-  touched. All cleaning is per bond, so a bond's panel depends only on its own reports; bonds
-  are spread over hash buckets and a batch recomputes the buckets it touched, updating changed
-  bond-days in place and dropping vanished ones.
+* the panel reconciles only the execution dates that a batch has reports for, and revises only
+  the bond-days that these can change through the price screens, updating them in place and
+  dropping vanished ones.
 """
 
 from __future__ import annotations
@@ -18,11 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bondtape.operators import enhanced as ops
-from bondtape.sources.stage import path_exists
+from bondtape.operators import prices
+from bondtape.operators.daily import PANEL_COLUMNS
+from bondtape.operators.prices import BOND_DAY
+from bondtape.plans.enhanced import panel_from_filtered, tiebreak, transactions_from_reports
+from bondtape.sources.calendar import window_members
+from bondtape.sources.stage import checkpoint_root, found_paths, path_exists
 from bondtape.sources.tables import CUTOVER, ENHANCED_SCHEMA, typed_reports
 
 TIME_COLUMNS = ("trd_exctn_tm", "trd_rpt_tm")
-PANEL_BUCKETS = 256
 
 
 def report_schema() -> str:
@@ -78,58 +81,78 @@ def reconciled_trades(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily panel
 
 
-def _bucket(col: str = "cusip_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(PANEL_BUCKETS)).cast("int")
+def _write_dated(df: DataFrame, path: str, dynamic: bool = False) -> None:
+    """One file for each execution date. ``dynamic`` replaces the dates that ``df`` has, else the whole folder goes."""
+    writer = df.repartition("trd_exctn_dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+    writer.partitionBy("trd_exctn_dt").parquet(path)
 
 
-def panel_batch(raw: DataFrame, out_dir: str, batch_id: int, calendar: DataFrame, panel_of) -> None:
-    """Log a batch's reports, then rewrite the panel buckets of the bonds it touched.
+def _replace_dates(df: DataFrame, path: str, dates: DataFrame) -> None:
+    """Writes ``df`` as all that ``path`` has for ``dates``. A row without a bond keeps the place of an emptied date."""
+    _write_dated(df.unionByName(dates, allowMissingColumns=True), path, dynamic=True)
 
-    ``panel_of(reports, calendar)`` computes the panel of the given typed reports.
+
+def _on_dates(df: DataFrame, bond_days: DataFrame) -> DataFrame:
+    """The rows of ``bond_days``, read from no other dates; at most every day of the calendar reaches the driver."""
+    dates = [r[0] for r in bond_days.select("trd_exctn_dt").distinct().collect()]
+    return df.filter(F.col("trd_exctn_dt").isin(dates)).join(bond_days, BOND_DAY, "left_semi")
+
+
+def _with_neighbours(days: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` and the bond-days right before and after them among ``days``."""
+    rows = days.withColumn("_chosen", F.lit(False)).unionByName(chosen.withColumn("_chosen", F.lit(True))).groupBy(*BOND_DAY).agg(F.max("_chosen").alias("_chosen"))
+    by_bond = Window.partitionBy("cusip_id").orderBy("trd_exctn_dt")
+    near = F.col("_chosen") | F.lag("_chosen", 1, False).over(by_bond) | F.lead("_chosen", 1, False).over(by_bond)
+    return rows.withColumn("_near", near).filter("_near").select(*BOND_DAY)
+
+
+def panel_batch(raw: DataFrame, out_dir: str, batch_id: int, calendar: DataFrame) -> None:
+    """Logs a batch's reports and revises the bond-days of the panel that they can change.
+
+    All reconciliation stays within a bond's execution date, so only the dates that the batch names are
+    reconciled anew. The spike filter looks at the trades before and after, which can lie on the bond's
+    neighbouring days, and the medians reach over some trading days more. Everything is derived from the logs
+    of reports and revisions, where a repeated batch replaces its own part, so it may stop at any point.
     """
     spark = raw.sparkSession
-    _write_batch(raw.withColumn("_bucket", _bucket()), f"{out_dir}/reports", batch_id)
-    log = spark.read.parquet(f"{out_dir}/reports").filter(F.col("batch_id") <= batch_id).drop("batch_id")
-    touched = spark.read.parquet(f"{out_dir}/reports/batch_id={batch_id}").select("_bucket").distinct()
-    affected = log.join(F.broadcast(touched), "_bucket", "left_semi").drop("_bucket")
-    panel = panel_of(typed_reports(affected, ENHANCED_SCHEMA, TIME_COLUMNS), calendar)
-    panel = panel.withColumn("_bucket", _bucket()).persist()
-    try:
-        (
-            panel.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(f"{out_dir}/panel")
-        )
-        _drop_emptied_buckets(spark, out_dir, touched, panel.select("_bucket").distinct())
-    finally:
-        panel.unpersist()
-
-
-def _drop_emptied_buckets(spark: SparkSession, out_dir: str, touched: DataFrame, present: DataFrame) -> None:
-    """Remove panel partitions of touched buckets whose bonds now have no bond-day at all.
-
-    Dynamic overwrite replaces only partitions that receive rows; a touched bucket whose bonds
-    all vanished receives none, so its old partition is removed here. At most one id per
-    bucket reaches the driver.
-    """
-    emptied = [r[0] for r in touched.join(present, "_bucket", "left_anti").collect()]
-    if not emptied:
+    read = lambda name: spark.read.parquet(f"{out_dir}/{name}")
+    members = window_members(calendar)
+    _write_dated(raw.filter("cusip_id <> '' AND trd_exctn_dt IS NOT NULL"), f"{out_dir}/reports/batch_id={batch_id}")
+    if not found_paths(spark, f"{out_dir}/reports/batch_id={batch_id}/trd_exctn_dt=*"):
         return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for b in emptied:
-        p = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/panel/_bucket={b}")
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            fs.delete(p, True)
-
 
-def run_panel(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, calendar: DataFrame, panel_of, files_per_batch: int = 1) -> None:
+    changed = read(f"reports/batch_id={batch_id}").select(*BOND_DAY).distinct().checkpoint()
+    dates = changed.select("trd_exctn_dt").distinct()
+    log = read("reports").filter((F.col("batch_id") <= batch_id) & F.col("trd_exctn_dt").isin([r[0] for r in dates.collect()])).drop("batch_id")
+    _replace_dates(transactions_from_reports(typed_reports(log, ENHANCED_SCHEMA, TIME_COLUMNS)), f"{out_dir}/trades", dates)
+
+    trades = read("trades").filter("cusip_id IS NOT NULL")
+    days = trades.select(*BOND_DAY).distinct().checkpoint()
+    moved = _with_neighbours(days, changed)
+    anchors = moved.join(members, moved["trd_exctn_dt"] == members["member_date"]).select("cusip_id", F.col("anchor_date").alias("trd_exctn_dt"))
+    revised = anchors.join(days, BOND_DAY, "left_semi").unionByName(moved).distinct().checkpoint()
+    around = revised.join(members, revised["trd_exctn_dt"] == members["anchor_date"]).select("cusip_id", F.col("member_date").alias("trd_exctn_dt"))
+    around = around.unionByName(revised).join(days, BOND_DAY, "left_semi").distinct().checkpoint()
+
+    kept = prices.drop_price_spikes(_on_dates(trades, _with_neighbours(days, around).checkpoint()), tiebreak())
+    kept = kept.join(around, BOND_DAY, "left_semi").checkpoint()
+    panel = panel_from_filtered(prices.drop_median_outliers(kept, calendar)).select(*PANEL_COLUMNS)
+    # A revised bond-day without trades is logged with no count.
+    _write_dated(revised.join(panel, BOND_DAY, "left"), f"{out_dir}/revisions/batch_id={batch_id}")
+
+    dates = revised.select("trd_exctn_dt").distinct()
+    log = read("revisions").filter((F.col("batch_id") <= batch_id) & F.col("trd_exctn_dt").isin([r[0] for r in dates.collect()]))
+    values = F.struct(*(c for c in PANEL_COLUMNS if c not in BOND_DAY))
+    latest = log.groupBy(*BOND_DAY).agg(F.max_by(values, "batch_id").alias("_latest")).select(*BOND_DAY, "_latest.*")
+    _replace_dates(latest.filter("transaction_number IS NOT NULL"), f"{out_dir}/panel", dates)
+
+
+def run_panel(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, calendar: DataFrame, files_per_batch: int = 1) -> None:
     """Process every report file now in ``source_dir`` and stop; call again as files arrive."""
+    checkpoint_root(spark)
     stream = _stream(spark, source_dir, files_per_batch)
-    _run(stream, lambda df, batch_id: panel_batch(df, out_dir, batch_id, calendar, panel_of), checkpoint_dir)
+    _run(stream, lambda df, batch_id: panel_batch(df, out_dir, batch_id, calendar), checkpoint_dir)
 
 
 def current_panel(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/panel").drop("_bucket")
+    return spark.read.parquet(f"{out_dir}/panel").filter("cusip_id IS NOT NULL").select(*PANEL_COLUMNS)
