@@ -63,11 +63,15 @@ class WordEncoder:
         ids = [self._part_ids(p) if n % 2 == 0 else self.special_ids[p] for n, p in enumerate(parts)]
         return b"".join(ids)
 
-    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
-        """As ``encode``, for each of many texts; a word that repeats among them is looked up once.
-
-        White space and case don't count here, so a full stop or comma after a word can stand apart from it.
-        """
+    def encode_all(self, texts: pa.Array, together: int = 16 << 20) -> Iterator[bytes]:
+        """As ``encode``, for each of many texts; a word that repeats in ``together`` bytes of them is looked up once."""
+        group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // together
+        cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), len(texts)]
+        for start, stop in zip(cuts, cuts[1:]):
+            yield from self._encode_part(texts.slice(start, stop - start))
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[bytes]:
+        # White space and case don't count here, so a full stop or comma after a word can stand apart from it.
         special = np.zeros(len(texts), bool)
         for string in self.special_ids:
             special |= pc.match_substring(texts, string).to_numpy(zero_copy_only=False)
@@ -75,11 +79,13 @@ class WordEncoder:
         words = pc.ascii_split_whitespace(apart)
         coded = words.flatten().dictionary_encode()
         ids = [self.pieces[word] if word else b"" for word in coded.dictionary.to_pylist()]
-        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        first, ids, at = np.cumsum(length) - length, np.frombuffer(b"".join(ids), np.uint32), coded.indices.to_numpy()
+        length = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        first, ids, at = np.cumsum(length, dtype=np.int32) - length, np.frombuffer(b"".join(ids), np.uint32), coded.indices.to_numpy()
         length, first = length[at], first[at]
-        ends = np.cumsum(length)
-        ids = ids[np.repeat(first - (ends - length), length) + np.arange(length.sum())]
+        ends = np.cumsum(length, dtype=np.int32)
+        places = np.repeat(first - (ends - length), length)
+        places += np.arange(len(places), dtype=np.int32)
+        ids = ids[places]
         cuts = np.r_[0, ends][words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
         for n, (start, stop) in enumerate(zip(cuts, cuts[1:])):
             yield self.encode(texts[n].as_py()) if special[n] else ids[start:stop].tobytes()

@@ -3,11 +3,13 @@
 import os
 from array import array
 
+import pyarrow as pa
 import pytest
 from texts import ODD, noise, prose
 from tokenizers import Tokenizer
 
 from bondtape.llm import token_files
+from bondtape.llm.packing import word_encoder
 
 FILE = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 
@@ -36,6 +38,14 @@ def test_files_keep_every_document_in_order(spark, tmp_path, chunk):
     assert found == expected
 
 
+def test_texts_encode_alike_alone_and_together():
+    encoder, texts = word_encoder(FILE), pa.array(ODD[1:] + noise(300) + prose(30))
+    alone = [encoder.encode(t.as_py()) for t in texts]
+    for together in (1, 500, 1 << 20):
+        assert list(encoder.encode_all(texts, together)) == alone
+    assert list(encoder.encode_all(texts.slice(0, 0))) == []
+
+
 def test_an_empty_table_gives_no_documents(spark, tmp_path):
     token_files.write_token_ids(spark.createDataFrame([], "doc_id long, text string"), FILE, 2, f"{tmp_path}/ids")
     assert token_files.read_token_ids(spark, f"{tmp_path}/ids").count() == 0
