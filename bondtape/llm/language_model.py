@@ -17,7 +17,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondtape.llm.pieces import Memo, in_batches
+from bondtape.llm.pieces import in_batches
 from bondtape.llm.scratch import saved
 
 END = b""  # no word is empty
@@ -58,17 +58,41 @@ class Network(NamedTuple):
         return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts)), np.add.reduceat(self.share, self.starts[:-1])
 
 
+class Lexicon(NamedTuple):
+    """Common words, which are looked up at once, and the units of these and all other words."""
+
+    places: dict[bytes, int]  # of the common words, from 0
+    counts: np.ndarray  # in the training texts, by place
+    unit_of: np.ndarray  # by place, and one more for words without a place
+    units: dict[bytes | int, int]  # of words, and of endings by number
+
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The places of ``words``, -1 for those that are not common, and their units."""
+        places = np.fromiter(map(self.places.get, words, repeat(-1)), np.int32, len(words))
+        ids = self.unit_of[places]
+        for k in np.flatnonzero(places < 0).tolist():
+            ids[k] = _unit(words[k], self.units)
+        return places, ids
+
+    def text_start(self) -> np.ndarray:
+        """Two marks that stand before each text: the complement of the end's unit."""
+        return np.full(2, ~self.units[END], np.int32)
+
+
 class LanguageModel(NamedTuple):
     """``counts`` has every training word (word, n); the rest grows with the vocabulary."""
 
     counts: DataFrame
     tokens: int
     words: int
-    common: dict[bytes, int]
-    units: dict[bytes | int, int]  # of words, and of endings by number
+    lexicon: Lexicon
     network: Network
     log_size: np.ndarray  # log10 of the smoothed count of all words that share a unit; 0 for a word's own
 
+    @property
+    def units(self) -> dict[bytes | int, int]:
+        return self.lexicon.units
+
 
 def _ending(word: bytes) -> int:
     return zlib.crc32(word.rstrip(b".,;:!?")[-3:]) % ENDINGS
@@ -78,13 +102,14 @@ def _words(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def _unit_memo(units: dict[bytes | int, int]) -> Memo:
-    return Memo(lambda w: (units[w] if w in units else units[_ending(w)]).to_bytes(4, "little"), 1 << 16)
+def _unit(word: bytes, units: dict[bytes | int, int]) -> int:
+    return units[word] if word in units else units[_ending(word)]
 
 
-def _unit_ids(words: list[bytes], memo: Memo) -> np.ndarray:
-    """The units of a text behind two marks for its start, which are the complement of the end's unit."""
-    return np.concatenate([np.full(2, ~np.frombuffer(memo[END], np.int32)), np.frombuffer(b"".join(map(memo.__getitem__, words)), np.int32)])
+def lexicon(common: dict[bytes, int], units: dict[bytes | int, int]) -> Lexicon:
+    """``common`` has the counts of common words."""
+    unit_of = np.fromiter((*(_unit(word, units) for word in common), 0), np.int32, len(common) + 1)
+    return Lexicon({word: k for k, word in enumerate(common)}, np.fromiter(common.values(), float, len(common)), unit_of, units)
 
 
 def _texts(docs: DataFrame, *names: str) -> DataFrame:
@@ -113,17 +138,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n"), F.first("ending").alias("ending"))
 
 
-def unit_texts(docs: DataFrame, units: dict[bytes | int, int]) -> DataFrame:
+def unit_texts(docs: DataFrame, known: Lexicon) -> DataFrame:
     """The units of all texts, some thousand words a row, dealt to the rounds: round and ids."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema, memo = pa.schema([("round", pa.int32()), ("ids", pa.binary())]), _unit_memo(units)
+        schema, known = pa.schema([("round", pa.int32()), ("ids", pa.binary())]), shared.value
+        start = known.text_start()
 
         def rows() -> Iterator[tuple]:
             held, size, k = [], 0, 0
             for batch in batches:
                 for text in batch.column(0):
-                    held.append(_unit_ids(_words(text.as_py()), memo))
+                    held += [start, known.look_up(_words(text.as_py()))[1]]
                     size += len(held[-1])
                     if size >= 1 << 14:
                         yield k % ROUNDS, np.concatenate(held).tobytes()
@@ -278,13 +305,9 @@ def train(docs: DataFrame) -> LanguageModel:
     n |= others
     units = {unit: k for k, unit in enumerate(sorted(n, key=n.get, reverse=True))}
     log_size = np.array([np.log10(size[unit]) if isinstance(unit, int) else 0.0 for unit in units])
-    network = fit(saved(unit_texts(docs, units)), untrained(np.array([n[unit] for unit in units], float)), tokens)
-    return LanguageModel(counts.select("word", "n"), int(tokens), int(words), common, units, network, log_size)
-
-
-class _Unlisted(dict):
-    def __missing__(self, key):
-        return np.nan
+    known = lexicon(common, units)
+    network = fit(saved(unit_texts(docs, known)), untrained(np.array([n[unit] for unit in units], float)), tokens)
+    return LanguageModel(counts.select("word", "n"), int(tokens), int(words), known, network, log_size)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -295,23 +318,22 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the model. A null or empty text is its end alone. Repeated rows are scored each.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    held = docs.sparkSession.sparkContext.broadcast((model.common, model.units, model.network, model.log_size))
+    held = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.network, model.log_size))
     all_words, tokens = float(np.log10(model.tokens + 0.5 * (model.words + 1))), model.tokens
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, units, network, log_size = held.value
-        logs, memo = _Unlisted(zip(common, np.log10(np.fromiter(common.values(), float, len(common)) + 0.5).tolist())), _unit_memo(units)
-        shared = np.fromiter((isinstance(unit, int) for unit in units), bool, len(units))
+        known_words, network, log_size = held.value
+        logs, text_start = np.append(np.log10(known_words.counts + 0.5), 0), known_words.text_start()
+        shared = np.fromiter((isinstance(unit, int) for unit in known_words.units), bool, len(known_words.units))
         schema = None
 
         def together(texts: list[tuple]) -> Iterator[tuple]:
             """Results of some texts, given as row, doc_id and words."""
-            ids = np.concatenate([_unit_ids(words, memo) for _, _, words in texts])
+            found = [known_words.look_up(words) for _, _, words in texts]
+            ids = np.concatenate([part for _, units in found for part in (text_start, units)])
             at, ids = np.flatnonzero(ids >= 0), np.where(ids < 0, ~ids, ids)
-            seen = ids[at]
-            log = np.fromiter((logs[w] for _, _, words in texts for w in words), float, len(at))
-            listed = ~np.isnan(log)
-            log[~listed] = 0
+            seen, places = ids[at], np.concatenate([places for places, _ in found])
+            listed, log = places >= 0, logs[places]
             of_model = log_mixed(network, tokens, ids[at - 2], ids[at - 1], seen) - log_size[seen] + np.where(shared[seen], log, 0)
             start = np.cumsum([0] + [len(words) for _, _, words in texts[:-1]])
             sums = (np.add.reduceat(x, start).tolist() for x in (listed.astype(int), log, of_model))
