@@ -101,10 +101,10 @@ def _post_kinds(cutover: dt.date) -> dict[str, Column]:
     }
 
 
-def post_message_kinds(post: DataFrame, cutover: dt.date = CUTOVER) -> DataFrame:
-    """Count post-cutover reports by kind; status ``R`` is a trade, as-of ``R`` a reversal."""
+def post_kind(cutover: dt.date = CUTOVER) -> Column:
+    """The kind of a post-cutover report; status ``R`` is a trade, as-of ``R`` a reversal."""
     k = _post_kinds(cutover)
-    kind = (
+    return (
         F.when(F.col("cusip_id") == "", "no_cusip")
         .when(k["cancel"], "cancel")
         .when(k["reversal"], "reversal")
@@ -112,7 +112,20 @@ def post_message_kinds(post: DataFrame, cutover: dt.date = CUTOVER) -> DataFrame
         .when(F.col("trd_st_cd").isin("T", "R"), "trade")
         .otherwise("other")
     )
-    return post.groupBy(kind.alias("msg_kind")).agg(F.count(F.lit(1)).alias("n_reports"))
+
+
+def post_message_kinds(post: DataFrame, cutover: dt.date = CUTOVER) -> DataFrame:
+    """Post-cutover reports counted by kind."""
+    return post.groupBy(post_kind(cutover).alias("msg_kind")).agg(F.count(F.lit(1)).alias("n_reports"))
+
+
+def reports_by_kind(pre: DataFrame, post: DataFrame) -> DataFrame:
+    """Every report's record number, bond, day and kind, and whether a cancel names its control number."""
+    columns = ["rec_ct_nb", "cusip_id", "trd_exctn_dt", "msg_kind"]
+    kinds = post.withColumn("msg_kind", post_kind())
+    cancelled = F.max(F.col("msg_kind") == "cancel").over(Window.partitionBy(*CONTROL_KEY))
+    before = pre.withColumn("msg_kind", pre_kind()).select(F.lit("pre").alias("era"), *columns, F.lit(False).alias("is_cancelled"))
+    return before.unionByName(kinds.select(F.lit("post").alias("era"), *columns, cancelled.alias("is_cancelled")))
 
 
 def _post_frame(post: DataFrame, cutover: dt.date) -> DataFrame:
@@ -188,15 +201,19 @@ def prepare_pre(pre: DataFrame) -> DataFrame:
     ).drop("sale_cndtn2_cd")
 
 
-def pre_message_kinds(pre: DataFrame) -> DataFrame:
-    """Count pre-cutover reports: dropped (``C``/``N``), reversals, no CUSIP, trades."""
-    kind = (
+def pre_kind() -> Column:
+    """The kind of a pre-cutover report: dropped (``C``/``N``), reversal, no CUSIP, trade."""
+    return (
         F.when(F.col("trc_st").isin("C", "N"), "dropped")
         .when(F.col("asof_cd") == "R", "reversal")
         .when(F.col("cusip_id") == "", "no_cusip")
         .otherwise("trade")
     )
-    return pre.groupBy(kind.alias("msg_kind")).agg(F.count(F.lit(1)).alias("n_reports"))
+
+
+def pre_message_kinds(pre: DataFrame) -> DataFrame:
+    """Pre-cutover reports counted by kind."""
+    return pre.groupBy(pre_kind().alias("msg_kind")).agg(F.count(F.lit(1)).alias("n_reports"))
 
 
 def pre_trades(pre: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ aggregation, so all of them cost a single pass and a single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondtape.operators.prices import BOND_DAY
@@ -48,6 +48,15 @@ def daily_vwap(trades: DataFrame) -> DataFrame:
     )
 
 
+def with_daily_returns(panel: DataFrame) -> DataFrame:
+    """Adds the bond's previous day in the panel and the return since then, NULL where a price is missing or zero."""
+    by_bond = Window.partitionBy("cusip_id").orderBy("trd_exctn_dt")
+    before = F.lag("clean_price").over(by_bond)
+    return panel.select(
+        "*", F.lag("trd_exctn_dt").over(by_bond).alias("prev_date"), F.when(before != 0, F.col("clean_price") / before - 1).alias("daily_return")
+    )
+
+
 def eligible(wis: str, special: str) -> Column:
     """Not when-issued, not special-price, not primary market, and priced."""
     return (

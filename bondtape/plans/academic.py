@@ -18,6 +18,7 @@ from bondtape.operators import academic as ops
 from bondtape.operators import parties, prices
 from bondtape.operators.bonds import with_terms_as_of
 from bondtape.operators.daily import academic_sample_flags, academic_samples, notional
+from bondtape.operators.outcomes import report_outcomes
 from bondtape.sources.calendar import trading_calendar, within_settlement_lag
 from bondtape.sources.csv_files import read_panel_csv, write_csv_files
 from bondtape.sources.stage import ensure_stage, job_folder, restart_folder
@@ -93,16 +94,18 @@ def dedup_stage(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
     )
 
 
-def price_filtered(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
-    """Deduplicated trades after the spike filter and both median bands, with the medians (saved)."""
-
-    def spike_filtered() -> DataFrame:
-        return prices.drop_price_spikes(dedup_stage(spark, inp), parties.academic_tiebreak())
+def spike_filtered(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
+    """Deduplicated trades without price spikes (saved)."""
+    return ensure_stage(
+        spark, f"{inp.folder}/spike_filtered", lambda: prices.drop_price_spikes(dedup_stage(spark, inp), parties.academic_tiebreak())
+    )
 
-    def screened() -> DataFrame:
-        return prices.drop_median_outliers(ensure_stage(spark, f"{inp.folder}/spike_filtered", spike_filtered), inp.calendar)
 
-    return ensure_stage(spark, f"{inp.folder}/price_filtered", screened)
+def price_filtered(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
+    """Deduplicated trades after the spike filter and both median bands, with the medians (saved)."""
+    return ensure_stage(
+        spark, f"{inp.folder}/price_filtered", lambda: prices.drop_median_outliers(spike_filtered(spark, inp), inp.calendar)
+    )
 
 
 def panels_stage(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
@@ -231,6 +234,17 @@ def academic_price_filtered_trades(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def academic_report_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every report: the step that removed it, or its place in the clean sample."""
+    inp = inputs_from_tables(spark, root)
+    both, screened = reconciled(spark, inp), price_filtered(spark, inp)
+    steps = {
+        "transactions": transactions_stage(spark, inp), "interdealer_dedup": dedup_stage(spark, inp), "spike_filtered": spike_filtered(spark, inp),
+        "price_filtered": screened, "clean": screened.filter(academic_sample_flags()["clean"]),
+    }
+    return report_outcomes(ops.reports_by_kind(inp.pre, inp.post), both, parties.wash_trades(both), steps)
+
+
 def academic_clean_base_trades(spark: SparkSession, root: str) -> DataFrame:
     """Trade-level clean sample: screened, eligible, at least 10,000 in market value."""
     screened = price_filtered(spark, inputs_from_tables(spark, root))

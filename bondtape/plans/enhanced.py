@@ -8,12 +8,12 @@ resumes there. Every query that reads transactions reads the stage, which is bui
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondtape.operators import enhanced as ops
 from bondtape.operators import prices
-from bondtape.operators.daily import PANEL_COLUMNS, eligible
+from bondtape.operators.daily import PANEL_COLUMNS, eligible, with_daily_returns
 from bondtape.operators.daily import daily_vwap as vwap_panel
 from bondtape.operators.parties import drop_agency_without_commission
 from bondtape.sources.calendar import day_offsets, trading_calendar, within_settlement_lag
@@ -282,14 +282,7 @@ def enhanced_restart_from_stage(spark: SparkSession, root: str) -> DataFrame:
 
 def bond_daily_returns(spark: SparkSession, root: str) -> DataFrame:
     """Day-to-day return of each bond's clean price, with the trading-day gap between the days."""
-    panel = enhanced_daily_panel(spark, root)
-    by_bond = Window.partitionBy("cusip_id").orderBy("trd_exctn_dt")
-    prev_price = F.lag("clean_price").over(by_bond)
-    with_prev = panel.select(
-        "cusip_id", "trd_exctn_dt", "clean_price",
-        F.lag("trd_exctn_dt").over(by_bond).alias("prev_date"),
-        F.when(prev_price != 0, F.col("clean_price") / prev_price - 1).alias("daily_return"),
-    )
+    with_prev = with_daily_returns(enhanced_daily_panel(spark, root))
     idx = trading_calendar(spark, root).select("cal_date", "trading_index")
     cur = idx.select(F.col("cal_date").alias("trd_exctn_dt"), F.col("trading_index").alias("_i_cur"))
     prv = idx.select(F.col("cal_date").alias("prev_date"), F.col("trading_index").alias("_i_prev"))
