@@ -71,24 +71,36 @@ class WordEncoder:
             yield from self._encode_part(texts.slice(start, stop - start))
 
     def _encode_part(self, texts: pa.Array) -> Iterator[bytes]:
-        # White space and case don't count here, so a full stop or comma after a word can stand apart from it.
         special = np.zeros(len(texts), bool)
         for string in self.special_ids:
             special |= pc.match_substring(texts, string).to_numpy(zero_copy_only=False)
-        apart = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])(\s|$)", r"\1 \2\3")
-        words = pc.ascii_split_whitespace(apart)
-        coded = words.flatten().dictionary_encode()
-        ids = [self.pieces[word] if word else b"" for word in coded.dictionary.to_pylist()]
+        ids, cuts = self._word_ids(*_distinct_words(texts))
+        for n, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+            yield self.encode(texts[n].as_py()) if special[n] else ids[start:stop].tobytes()
+
+    def _word_ids(self, distinct: list[str], at: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """The ids of all words in a row, and where each text's begin."""
+        ids = [self.pieces[word] if word else b"" for word in distinct]
         length = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
-        first, ids, at = np.cumsum(length, dtype=np.int32) - length, np.frombuffer(b"".join(ids), np.uint32), coded.indices.to_numpy()
-        length, first = length[at], first[at]
+        first, ids = np.cumsum(length, dtype=np.int32) - length, np.frombuffer(b"".join(ids), np.uint32)
+        length = length[at]
         ends = np.cumsum(length, dtype=np.int32)
-        places = np.repeat(first - (ends - length), length)
+        shift = first[at]
+        shift -= ends
+        shift += length
+        places = np.repeat(shift, length)
         places += np.arange(len(places), dtype=np.int32)
-        ids = ids[places]
-        cuts = np.r_[0, ends][words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
-        for n, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-            yield self.encode(texts[n].as_py()) if special[n] else ids[start:stop].tobytes()
+        return ids[places], np.r_[0, ends][offsets].tolist()
+
+
+def _distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of some texts, the place there of each word in a row, and where each text's words begin.
+
+    White space and case don't count for the vocabulary, so a full stop or comma after a word stands apart from it.
+    """
+    words = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])(\s|$)", r"\1 \2\3"))
+    coded = words.flatten().dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
 
 
 @functools.lru_cache(maxsize=1)
@@ -114,7 +126,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int) -
             yield from in_batches(pieces(encoder, batch), schema, lambda r: 64 + len(r[4]))
 
     def pieces(encoder: WordEncoder, batch: pa.RecordBatch) -> Iterator[tuple]:
-        for doc, ids in zip(batch.column(0), encoder.encode_all(batch.column(1))):
+        for doc, ids in zip(batch.column(0), encoder.encode_all(batch.column(1), 8 << 20)):
             ids, doc = ids + end, doc.as_py()
             for n, at in enumerate(range(0, len(ids), 4 * size)):
                 part = ids[at : at + 4 * size]
