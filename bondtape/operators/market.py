@@ -149,17 +149,18 @@ def round_trips(transactions: DataFrame) -> DataFrame:
     stretches = ends.groupBy(*line, "_stretch").agg(
         F.max("_end").alias("_last"), *(F.min_by(name, F.when(F.col(name).isNotNull(), F.col("_end"))).alias(f"{name}_first") for name in sides)
     )
-    along = Window.partitionBy(*line).orderBy("_stretch")
-    later = along.rowsBetween(1, Window.unboundedFollowing)
+    # Windows run from the end of the line, so what comes next is what came last: one look at each row.
+    along = Window.partitionBy(*line).orderBy(F.desc("_stretch"))
+    later = along.rowsBetween(Window.unboundedPreceding, -1)
     stretches = stretches.select(
-        *line, "_stretch", F.coalesce(F.lag("_last").over(along), F.lit(0)).alias("_from"),
-        *(F.first(f"{name}_first", ignorenulls=True).over(later).alias(f"{name}_later") for name in sides),
+        *line, "_stretch", F.coalesce(F.lead("_last").over(along), F.lit(0)).alias("_from"),
+        *(F.last(f"{name}_first", ignorenulls=True).over(later).alias(f"{name}_later") for name in sides),
     )
     # A purchase and a sale that end together follow each other; the par between them is nothing and drops out.
-    inside = Window.partitionBy(*line, "_stretch").orderBy("_end", F.col("_buy").isNull())
-    onward = inside.rowsBetween(0, Window.unboundedFollowing)
+    inside = Window.partitionBy(*line, "_stretch").orderBy(F.desc("_end"), F.col("_buy").isNotNull())
+    onward = inside.rowsBetween(Window.unboundedPreceding, 0)
     cuts = ends.select(
-        *line, "_stretch", "_end", F.lag("_end").over(inside).alias("_start"), *(F.first(name, ignorenulls=True).over(onward).alias(name) for name in sides)
+        *line, "_stretch", "_end", F.lead("_end").over(inside).alias("_start"), *(F.last(name, ignorenulls=True).over(onward).alias(name) for name in sides)
     )
     cuts = cuts.join(stretches, [*line, "_stretch"]).withColumns({name: F.coalesce(name, f"{name}_later") for name in sides})
     volume = F.col("_end") - F.coalesce("_start", "_from")

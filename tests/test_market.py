@@ -132,3 +132,10 @@ def test_each_report_has_one_outcome(spark):
         (1, False, "cancel", 1), (2, False, "cancelled", 1), (3, False, "reversed", 1), (4, False, "wash", 1),
         (5, False, "ineligible", 1), (5, False, "interdealer", 1), (6, False, "median", 1), (6, True, "clean", 1),
     ]
+
+
+def test_round_trips_look_at_each_trade_once(spark):
+    """A window that runs to its end is read anew for every row, so a busy dealer's bond would take the square of its trades."""
+    schema = "era string, rec_ct_nb bigint, cusip_id string, trd_exctn_dt date, trd_exctn_tm int, rptd_pr double, entrd_vol_qt double, rpt_side_cd string, rptg_party_id string"
+    plan = market.round_trips(spark.createDataFrame([], schema))._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
