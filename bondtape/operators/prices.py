@@ -4,13 +4,12 @@ A bond's trades form one sequence across days, ordered by execution date, time a
 Windowing that sequence per bond would put the busiest bond in one task, so the sequence is cut at
 bond-days: a window per (bond, day) numbers the trades and reads same-day neighbours, and a small
 table with one row per bond-day carries the last two and the first price of each day to its
-neighbours. Whole trades are shuffled on (bond, day) by this filter and once more by the join with
-their medians. Both medians come from one histogram, so a job should save the filtered trades first:
-then neither the histogram nor the join repeats the filter.
+neighbours. Whole trades are shuffled on (bond, day) once: the medians join them on the same keys, and
+what the medians are made of are rows of a few columns.
 
-The nine-day median is exact. Trades are first counted per (bond, day, price); each count row is
-copied to the anchor days whose window contains its day (a calendar-sized table) and
-``percentile(price, 0.5, count)`` runs per (bond, anchor). Repeated prices cost one row.
+The nine-day median is exact. Trades are first counted per (bond, day, price), so repeated prices cost
+one entry, and each bond-day becomes one row with its counted prices. Each of these rows looks at those
+around it; no copies for every window they fall in are shuffled. A busy bond is cut into stretches of days.
 """
 
 from __future__ import annotations
@@ -20,12 +19,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondtape.sources.calendar import window_members
+from bondtape.sources.calendar import day_places, window_members
 
 BOND_DAY = ["cusip_id", "trd_exctn_dt"]
 DEFAULT_CUTOFF = 0.1
 # KLL sketch size for the approximate nine-day median: rank error well under 1% of the window.
 KLL_K = 2000
+# Places on the calendar's line (two to a trading day) whose bond-days one task looks through together.
+STRETCH = 256
 
 
 def _ratio_change(num: Column, den: Column) -> Column:
@@ -119,25 +120,55 @@ def _anchored(rows: DataFrame, calendar: DataFrame, half_width: int) -> DataFram
     return rows.join(members, rows["trd_exctn_dt"] == members["member_date"]).drop("member_date")
 
 
-def rolling_medians(histogram: DataFrame, calendar: DataFrame, half_width: int = 4) -> DataFrame:
-    """Per bond-day present: exact median of all the bond's prices within ``half_width`` trading days.
+def _median(prices: Column) -> Column:
+    """The exact median of an array of (price, count), as ``percentile(price, 0.5, count)`` gives it."""
+    total = F.aggregate(prices, F.lit(0).cast("bigint"), lambda n, p: n + p["_cnt"])
+    none = F.lit(None).cast("double")
+    start = F.struct(total.alias("total"), F.lit(0).cast("bigint").alias("seen"), none.alias("low"), none.alias("high"))
+
+    def pass_price(so_far: Column, p: Column) -> Column:
+        seen = so_far["seen"] + p["_cnt"]
+        return F.struct(
+            so_far["total"].alias("total"), seen.alias("seen"),
+            F.when(so_far["low"].isNull() & (2 * seen >= so_far["total"]), p["rptd_pr"]).otherwise(so_far["low"]).alias("low"),
+            F.when(so_far["high"].isNull() & (2 * seen > so_far["total"]), p["rptd_pr"]).otherwise(so_far["high"]).alias("high"),
+        )
+
+    middle = lambda m: F.when(m["low"] == m["high"], m["low"]).otherwise(0.5 * m["low"] + 0.5 * m["high"])
+    return F.aggregate(F.sort_array(prices), start, pass_price, middle)
 
-    Anchors are the bond-days present; trades on non-trading days fall in the windows that span
-    them and anchor windows of their own.
+
+def bond_day_medians(histogram: DataFrame, calendar: DataFrame, half_width: int = 4) -> DataFrame:
+    """Per bond-day present: exact medians of its own prices and of all within ``half_width`` trading days.
+
+    Returns ``median_price``, ``median_9`` and ``n_prices``, the number of prices behind the latter. Trades
+    on non-trading days fall in the windows that span them and have windows of their own.
     """
-    present = histogram.select(*BOND_DAY).distinct()
-    priced = histogram.filter(F.col("rptd_pr").isNotNull())
-    fanned = _anchored(priced, calendar, half_width).drop("trd_exctn_dt")
-    fanned = fanned.withColumnRenamed("anchor_date", "trd_exctn_dt").join(present, BOND_DAY, "left_semi")
-    medians = fanned.groupBy(*BOND_DAY).agg(
-        F.percentile(F.col("rptd_pr"), F.lit(0.5), F.col("_cnt")).alias("median_9"),
-        F.sum("_cnt").cast("bigint").alias("n_prices"),
-    )
-    return present.join(medians, BOND_DAY, "left").select(
-        *BOND_DAY, "median_9", F.coalesce(F.col("n_prices"), F.lit(0)).cast("bigint").alias("n_prices")
+    at, reach = F.col("_at"), 2 * half_width
+    counted = F.collect_list(F.when(F.col("rptd_pr").isNotNull(), F.struct("rptd_pr", "_cnt")))
+    days = histogram.groupBy(*BOND_DAY).agg(counted.alias("_prices"))
+    days = days.join(F.broadcast(day_places(calendar, half_width)), "trd_exctn_dt", "left")
+    # Days near the end of a stretch also go to the next one, where they are only looked at.
+    stretch = lambda place: F.floor(place / STRETCH)
+    stretches = F.coalesce(F.sequence(stretch(at - reach), stretch(at + reach)), F.array(F.lit(None).cast("bigint")))
+    days = days.withColumn("_stretch", F.explode(stretches))
+    around = Window.partitionBy("cusip_id", "_stretch").orderBy("_at").rangeBetween(-reach, reach)
+    days = days.withColumn("_near", F.collect_list(F.struct("_at", "_prices")).over(around)).filter(F.col("_stretch").eqNullSafe(stretch(at)))
+    # The window of a day without trading starts and ends one place nearer.
+    within = F.filter("_near", lambda day: F.abs(day["_at"] - at) <= reach - at % 2)
+    near = F.when(F.col("_has_window"), F.flatten(F.transform(within, lambda day: day["_prices"])))
+    n_prices = F.aggregate(near, F.lit(0).cast("bigint"), lambda n, p: n + p["_cnt"])
+    return days.select(
+        *BOND_DAY, _median(F.col("_prices")).alias("median_price"), _median(near).alias("median_9"),
+        F.coalesce(n_prices, F.lit(0).cast("bigint")).alias("n_prices"),
     )
 
 
+def rolling_medians(histogram: DataFrame, calendar: DataFrame, half_width: int = 4) -> DataFrame:
+    """Per bond-day present: exact median of all the bond's prices within ``half_width`` trading days."""
+    return bond_day_medians(histogram, calendar, half_width).select(*BOND_DAY, "median_9", "n_prices")
+
+
 def approx_rolling_medians(trades: DataFrame, calendar: DataFrame, half_width: int = 4, k: int = KLL_K) -> DataFrame:
     """Per bond-day present: a nine-day median from mergeable KLL sketches, with exact ``n_prices``.
 
@@ -175,10 +206,7 @@ def band_flag(cutoff: float = DEFAULT_CUTOFF) -> Column:
 
 def with_medians(spike_kept: DataFrame, calendar: DataFrame, half_width: int = 4) -> DataFrame:
     """Attach ``median_price`` and ``median_9`` of each row's bond-day; both use all rows given."""
-    hist = price_histogram(spike_kept)
-    daily = daily_medians(hist).drop("n_prices")
-    rolling = rolling_medians(hist, calendar, half_width).drop("n_prices")
-    medians = daily.join(rolling, BOND_DAY, "left")
+    medians = bond_day_medians(price_histogram(spike_kept), calendar, half_width).drop("n_prices")
     return spike_kept.join(medians, BOND_DAY, "left")
 
 

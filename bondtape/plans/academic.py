@@ -2,7 +2,7 @@
 
 The job reconciles both eras, removes wash trades, adds the second side of locked-in trades and
 saves the result as the transactions stage. From that stage it removes interdealer double reports
-(saved as a second stage), screens prices in two saved steps and writes eight daily samples. The pipeline itself
+(saved as a second stage), screens prices (a third) and writes eight daily samples. The pipeline itself
 takes DataFrames, so the same steps run on the report tables or on rows loaded from the raw
 delivery files.
 """
@@ -95,14 +95,16 @@ def dedup_stage(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
 
 
 def spike_filtered(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
-    """Deduplicated trades without price spikes (saved)."""
-    return ensure_stage(
-        spark, f"{inp.folder}/spike_filtered", lambda: prices.drop_price_spikes(dedup_stage(spark, inp), parties.academic_tiebreak())
-    )
+    """Deduplicated trades without price spikes, with the columns that later steps use."""
+    trades = dedup_stage(spark, inp).select(*ops.TRANSACTION_COLUMNS, "is_mirror")
+    return prices.drop_price_spikes(trades, parties.academic_tiebreak())
 
 
 def price_filtered(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
-    """Deduplicated trades after the spike filter and both median bands, with the medians (saved)."""
+    """Deduplicated trades after the spike filter and both median bands, with the medians (saved).
+
+    Both filters run on one partitioning of the trades, so those between them aren't saved.
+    """
     return ensure_stage(
         spark, f"{inp.folder}/price_filtered", lambda: prices.drop_median_outliers(spike_filtered(spark, inp), inp.calendar)
     )

@@ -7,7 +7,7 @@ year, and Spark chooses the join by its size in bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bondtape.sources.tables import TRADING_CALENDAR, read_table
@@ -61,6 +61,21 @@ def window_members(calendar: DataFrame, half_width: int = 4) -> DataFrame:
     )
 
 
+def day_places(calendar: DataFrame, half_width: int = 4) -> DataFrame:
+    """Each date's place ``_at`` on a line with two places to a trading day: its own, and one for the days after it.
+
+    Dates that the calendar leaves out between its first and last are there too. ``_has_window`` tells
+    whether the calendar reaches ``half_width`` trading days to both sides of the date.
+    """
+    dates = calendar.agg(F.sequence(F.min("cal_date"), F.max("cal_date")).alias("_dates")).select(F.explode("_dates").alias("cal_date"))
+    offsets = day_offsets(calendar, half_width).select("cal_date", (F.col(f"prev_{half_width}").isNotNull() & F.col(f"next_{half_width}").isNotNull()).alias("_has_window"))
+    index = F.last("trading_index", ignorenulls=True).over(Window.orderBy("cal_date"))  # one row a date
+    closed = F.when(F.col("is_trading_day"), 0).otherwise(1)
+    return dates.join(calendar, "cal_date", "left").join(offsets, "cal_date", "left").select(
+        F.col("cal_date").alias("trd_exctn_dt"), (2 * index + closed).cast("bigint").alias("_at"), "_has_window"
+    )
+
+
 def within_settlement_lag(trades: DataFrame, calendar: DataFrame, longest: int = 2) -> DataFrame:
     """Trades that settle 0 to ``longest`` trading days after the regular settlement day.
 

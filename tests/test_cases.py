@@ -332,3 +332,30 @@ def test_vwap_and_missing_volume(spark):
     assert (r["clean_price"], r["volume"], r["transaction_number"]) == (101.5, 40000.0, 2)
     r = daily_vwap(spark.createDataFrame(rows + [("B1", D(2012, 2, 6), 101.0, None)], schema)).first()
     assert (r["clean_price"], r["volume"], r["transaction_number"]) == (None, None, 3)
+
+
+def _shuffled_rows(plan) -> int:
+    """Rows written by the exchanges of an executed plan."""
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.metrics().contains("shuffleRecordsWritten") else 0
+    return own + sum(_shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_nine_day_median_shuffles_no_copies_of_prices(spark, data_dir):
+    cal = trading_calendar(spark, data_dir + "/sf0.001").filter("cal_date BETWEEN '2011-01-01' AND '2011-05-15'").localCheckpoint()
+    open_days = [r[0] for r in cal.filter("is_trading_day AND cal_date >= '2011-02-01'").orderBy("cal_date").limit(40).collect()]
+    rows = [("B1", day, 100.0 + n * 7 % 20, 1 + n % 3) for day in open_days for n in range(20)]
+    hist = spark.createDataFrame(rows, "cusip_id string, trd_exctn_dt date, rptd_pr double, _cnt bigint").localCheckpoint()
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        medians = prices.rolling_medians(hist, cal)
+        got = {r["trd_exctn_dt"]: (r["median_9"], r["n_prices"]) for r in medians.collect()}
+        assert _shuffled_rows(medians._jdf.queryExecution().executedPlan()) < 3 * len(rows)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for i, day in enumerate(open_days):
+        near = sorted(p for _, d, p, n in rows if d in open_days[max(0, i - 4) : i + 5] for _ in range(n))
+        assert got[day] == ((near[(len(near) - 1) // 2] + near[len(near) // 2]) / 2, len(near))
