@@ -20,7 +20,9 @@ def report_outcomes(reports: DataFrame, reconciled: DataFrame, wash_trades: Data
     found = reports.select("era", "rec_ct_nb", F.lit(False).alias("is_mirror"), "cusip_id", "trd_exctn_dt", "msg_kind", "is_cancelled", F.lit("reports").alias("_step"))
     for name, rows in {"reconciled": reconciled, "wash": wash_trades, **steps}.items():
         mirror = F.lit(False) if name in ("reconciled", "wash") else F.col("is_mirror").cast("boolean")
-        rows = rows.select("era", "rec_ct_nb", mirror.alias("is_mirror"), "cusip_id", "trd_exctn_dt", F.lit(name).alias("_step"))
+        # Reports name the bond and day of their record, the first step those of mirrors.
+        named = ["cusip_id", "trd_exctn_dt"] if name == "transactions" else []
+        rows = rows.select("era", "rec_ct_nb", mirror.alias("is_mirror"), *named, F.lit(name).alias("_step"))
         found = found.unionByName(rows, allowMissingColumns=True)
     names = ["reports", "reconciled", "wash", *STEPS]
     n = found.groupBy(*record).agg(

@@ -134,6 +134,16 @@ def test_each_report_has_one_outcome(spark):
     ]
 
 
+def test_outcomes_take_a_records_bond_and_day_once(spark):
+    day = D(2012, 3, 1)
+    reports = spark.createDataFrame([("post", 1, "B", day, "trade", False)], "era string, rec_ct_nb long, cusip_id string, trd_exctn_dt date, msg_kind string, is_cancelled boolean")
+    trades = spark.createDataFrame([("post", 1, "B", day, mirror) for mirror in (0, 1)], "era string, rec_ct_nb long, cusip_id string, trd_exctn_dt date, is_mirror int")
+    later = trades.drop("cusip_id", "trd_exctn_dt")
+    steps = {"transactions": trades} | {name: later for name in ("interdealer_dedup", "spike_filtered", "price_filtered", "clean")}
+    got = report_outcomes(reports, later.where("is_mirror = 0"), later.limit(0), steps)
+    assert sorted(map(tuple, got.collect())) == [("post", 1, mirror, "clean", "B", day, 1) for mirror in (False, True)]
+
+
 def test_round_trips_look_at_each_trade_once(spark):
     """A window that runs to its end is read anew for every row, so a busy dealer's bond would take the square of its trades."""
     schema = "era string, rec_ct_nb bigint, cusip_id string, trd_exctn_dt date, trd_exctn_tm int, rptd_pr double, entrd_vol_qt double, rpt_side_cd string, rptg_party_id string"
