@@ -114,7 +114,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def save_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -7,7 +7,7 @@ import pytest
 
 from bondtape.plans import academic, audit, enhanced
 from bondtape.sources import stage
-from bondtape.sources.stage import job_folder, path_exists
+from bondtape.sources.stage import found_paths, job_folder, path_exists, save_stage
 from bondtape.streaming.feed_stream import _earlier
 
 TABLES = ("enh_reports", "acad_pre_reports", "acad_post_reports", "trading_calendar")
@@ -89,3 +89,9 @@ def test_counts_repeat_no_reconciliation(spark, root):
 def test_stream_goes_on_from_a_folder_without_data(spark, tmp_path):
     (tmp_path / "loaded_files" / "batch_id=0" / "_temporary").mkdir(parents=True)
     assert _earlier(spark, str(tmp_path / "loaded_files"), 0) is None
+
+
+def test_stages_are_written_compactly(spark, tmp_path):
+    path = f"file://{tmp_path}/stage"
+    save_stage(spark.range(10), path)
+    assert found_paths(spark, f"{path}/*.zstd.parquet")
