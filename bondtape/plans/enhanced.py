@@ -174,16 +174,12 @@ def price_change_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _spike_kept(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """The spike-filtered transactions, saved once: both medians and the band filter start from them.
+    """The spike-filtered transactions; the medians run on the same partitioning of the trades, so these aren't saved.
 
     ``folder``, here and in the steps below, holds saved transactions to go on from.
     """
-
-    def build() -> DataFrame:
-        transactions = load_stage(spark, f"{folder}/transactions") if folder else transactions_stage(spark, root)
-        return prices.drop_price_spikes(transactions, tiebreak())
-
-    return ensure_stage(spark, f"{folder or _folder(spark, root)}/spike_filtered", build)
+    transactions = load_stage(spark, f"{folder}/transactions") if folder else transactions_stage(spark, root)
+    return prices.drop_price_spikes(transactions, tiebreak())
 
 
 def price_spike_filter(spark: SparkSession, root: str) -> DataFrame:

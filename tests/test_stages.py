@@ -91,6 +91,16 @@ def test_stream_goes_on_from_a_folder_without_data(spark, tmp_path):
     assert _earlier(spark, str(tmp_path / "loaded_files"), 0) is None
 
 
+def test_price_screens_save_only_their_last_trades(spark, data_dir):
+    """The trades between the two price filters stay on their partitioning, so no copy of them is written."""
+    root = data_dir + "/sf0.001"
+    academic.academic_price_filtered_trades(spark, root)
+    enhanced.median_band_filter(spark, root)
+    for job in ("academic", "enhanced"):
+        folder = job_folder(spark, root, job)
+        assert path_exists(spark, f"{folder}/price_filtered/_SUCCESS") and not path_exists(spark, f"{folder}/spike_filtered")
+
+
 def test_stages_are_written_compactly(spark, tmp_path):
     path = f"file://{tmp_path}/stage"
     save_stage(spark.range(10), path)
