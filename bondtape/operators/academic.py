@@ -134,9 +134,9 @@ def _post_frame(post: DataFrame, cutover: dt.date) -> DataFrame:
     key = Window.partitionBy(*CONTROL_KEY)
     return (
         resolve_post_give_ups(post)
-        .filter(F.col("cusip_id") != "")
+        .filter((F.col("cusip_id") != "") & (k["cancel"] | k["reversal"] | k["reversal_of_pre"] | k["trade"]))
+        .repartition(*CONTROL_KEY)
         .withColumns({f"_is_{name}": flag for name, flag in k.items()})
-        .filter(F.col("_is_cancel") | F.col("_is_reversal") | F.col("_is_reversal_of_pre") | F.col("_is_trade"))
         .withColumns(
             {
                 "_cancelled": F.max("_is_cancel").over(key),
@@ -249,8 +249,8 @@ def matched_reports(pre: DataFrame, post: DataFrame, cutover: dt.date = CUTOVER,
     ts = timestamp_at("trd_rpt_dt", "trd_rpt_tm")
     frame = (
         trades.unionByName(revs, allowMissingColumns=True)
+        .repartition(terms_key(MATCH_TERMS))
         .withColumns({"_ts": ts, "_tk": terms_key(MATCH_TERMS)})
-        .repartition("_tk")
     )
     is_rev = F.col("_is_rev")
     order = [F.col(c).asc_nulls_last() for c in ("_ts", "exctn_tm", "rec_ct_nb")]
@@ -269,7 +269,7 @@ def matched_reports(pre: DataFrame, post: DataFrame, cutover: dt.date = CUTOVER,
     )
     paired = ~is_rev & F.coalesce(F.col("_latest_rev_ts") >= F.col("_ts"), F.lit(False))
     frame = frame.withColumn("_paired", paired)
-    return frame.withColumn("_removed", F.max("_paired").over(Window.partitionBy("_tk", *REMOVAL_KEYS)))
+    return frame.withColumn("_removed", F.max("_paired").over(Window.partitionBy("_tk", *REMOVAL_KEYS))).drop("_tk")
 
 
 def reversals(matched: DataFrame) -> DataFrame:

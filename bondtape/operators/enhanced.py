@@ -261,12 +261,15 @@ def apply_corrections(
 
 
 def live_trades(reports: DataFrame, resolved: DataFrame, cutover: dt.date = CUTOVER) -> DataFrame:
-    """The rows of ``pre_cancelled``, with ``_replaced``: whether one of the resolved corrections replaces the trade.
+    """The rows of ``pre_cancelled``, with two flags.
 
-    Cancels and replacements are found on one partitioning of the trades.
+    ``_replaced`` tells whether one of the resolved corrections replaces the trade, ``_repeat`` whether an equal
+    row comes before it. Cancels, replacements and repeats are found on one partitioning of the trades.
     """
     frame = _pre_cancel_frame(reports, cutover, resolved)
-    return frame.filter((F.col("trc_st") == "T") & ~F.col("_has_cancel")).select(*reports.columns, "_link", "_replaced")
+    equal = Window.partitionBy("_link", *reports.columns).orderBy("_link")
+    live = frame.filter((F.col("trc_st") == "T") & ~F.col("_has_cancel")).withColumn("_repeat", F.row_number().over(equal) > 1)
+    return live.select(*reports.columns, "_replaced", "_repeat")
 
 
 def corrected(live: DataFrame, resolved: DataFrame, keep_orphans: bool = True) -> DataFrame:
@@ -274,8 +277,7 @@ def corrected(live: DataFrame, resolved: DataFrame, keep_orphans: bool = True) -
 
     These are all the resolved ones, or with ``keep_orphans=False`` only those whose original trade is present.
     """
-    # The link stays until repeats are gone: it keeps equal rows in the partition they are in.
-    kept = live.filter(~F.col("_replaced")).drop("_replaced").distinct().drop("_link")
+    kept = live.filter(~F.col("_replaced") & ~F.col("_repeat")).drop("_replaced", "_repeat")
     if not keep_orphans:
         resolved = semi_join(resolved, live, ["cusip_id", "trd_exctn_dt", ("orig_msg_seq_nb", "msg_seq_nb")])
     return kept.unionByName(resolved)
@@ -291,8 +293,8 @@ def _numbered_reversals(applied: DataFrame) -> DataFrame:
     asof = F.col("asof_cd")
     frame = (
         applied.filter(~asof.isin("X", "D"))
+        .repartition(terms_key(REVERSAL_MATCH))
         .withColumns({"_is_rev": asof == "R", "_tk": terms_key(REVERSAL_MATCH)})
-        .repartition("_tk")
     )
     numbering = Window.partitionBy("_tk", *REVERSAL_GROUP, "_is_rev").orderBy(*nulls_last(*REVERSAL_ORDER))
     frame = frame.withColumn("_seq", F.row_number().over(numbering))

@@ -36,6 +36,10 @@ from bondtape.functions import parse_time_seconds, timestamp_at
 
 JOB = "academic"
 STAGE_COLUMNS = [*ops.TRANSACTION_COLUMNS, *ops.DETAIL_COLUMNS, "is_mirror"]
+# Of the details, only those that the optional steps after deduplication look at go through it.
+DEDUP_COLUMNS = [
+    *ops.TRANSACTION_COLUMNS, "cmsn_trd_fl", "buy_cpcty_cd", "sell_cpcty_cd", "stlmnt_dt", "days_to_sttl_ct", "is_mirror",
+]
 
 
 @dataclass(frozen=True)
@@ -90,7 +94,9 @@ def transactions_stage(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
 def dedup_stage(spark: SparkSession, inp: AcademicInputs) -> DataFrame:
     """Transactions without interdealer double reports, saved before any price screen."""
     return ensure_stage(
-        spark, f"{inp.folder}/interdealer_dedup", lambda: parties.dedup_interdealer(transactions_stage(spark, inp))
+        spark,
+        f"{inp.folder}/interdealer_dedup",
+        lambda: parties.dedup_interdealer(transactions_stage(spark, inp).select(*DEDUP_COLUMNS)),
     )
 
 

@@ -102,6 +102,25 @@ def test_fork_stays_unresolved(spark):
     assert nums(_applied(spark, [{"msg_seq_nb": 10}, W(11, 10), W(12, 10)])) == [10]
 
 
+def test_corrections_keep_one_of_equal_trades_without_a_shuffle(spark, tmp_path, capsys):
+    rows = [
+        {"msg_seq_nb": 1}, {"msg_seq_nb": 1}, {"msg_seq_nb": 1, "rpt_side_cd": "S"},
+        {"msg_seq_nb": 2, "entrd_vol_qt": None}, {"msg_seq_nb": 2, "entrd_vol_qt": None},
+        {"msg_seq_nb": 3}, {"msg_seq_nb": 3}, {"msg_seq_nb": 4, "orig_msg_seq_nb": 3, "trc_st": "W", "rptd_pr": 101.0},
+    ]
+    reports = enh_reports(spark, rows)
+    resolved = enh.resolve_corrections(reports)
+    resolved.write.parquet(f"{tmp_path}/resolved")
+    enh.live_trades(reports, resolved).write.parquet(f"{tmp_path}/live")
+    live = spark.read.parquet(f"{tmp_path}/live")
+    assert nums(live) == [1, 1, 1, 2, 2, 3, 3]
+    applied = enh.corrected(live, spark.read.parquet(f"{tmp_path}/resolved"))
+    assert nums(applied) == [1, 1, 2, 4]
+    capsys.readouterr()
+    applied.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_orphan_correction_is_kept_or_dropped(spark):
     assert nums(_applied(spark, [W(31, 30)])) == [31]
     assert nums(_applied(spark, [W(31, 30, trd_exctn_tm="110000"), {"msg_seq_nb": 10}, W(11, 10)], keep_orphans=False)) == [11]
