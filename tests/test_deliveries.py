@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from bondtape.plans import delivery
+from bondtape.sources import csv_files
 from bondtape.sources.csv_files import read_enhanced_csv, read_panel_csv, write_csv_files
 from bondtape.sources.delivery import read_academic_post, read_academic_pre, read_bond_master
 
@@ -81,3 +82,27 @@ def test_csv_files_are_sorted_replaced_and_never_missing(spark, tmp_path):
     assert (tmp_path / "s3.csv").read_text().splitlines() == ["cusip_id,trd_exctn_dt,clean_price,volume,transaction_number"]
     back = read_panel_csv(spark, *(f"{tmp_path}/{s}.csv" for s in ("s1", "s2", "s3"))).select(*panel.columns)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, panel.collect()))
+
+
+def test_many_tasks_write_one_file(spark, tmp_path, monkeypatch):
+    # Made-up panel rows, from one task.
+    panel = spark.range(0, 1000, 1, 1).selectExpr("'s' AS sample", "concat('B', (id * 7) % 10) AS cusip_id", "date_add(date'2012-01-01', int(id / 10)) AS trd_exctn_dt", "id / 3 AS clean_price", "1e6 AS volume", "id AS transaction_number")
+    monkeypatch.setattr(csv_files, "SLICE", 1000)
+    # An earlier version of the file, with its checksum beside it.
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tmp_path}/s.csv")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
+    assert (tmp_path / ".s.csv.crc").exists()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    spark.sparkContext.setJobGroup("many writers", "")
+    try:
+        write_csv_files(panel, str(tmp_path), "sample", ["s"], ["cusip_id", "trd_exctn_dt"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("many writers") for s in status.getJobInfo(job).stageIds]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in {s.numTasks for s in stages if s}
+    written = (tmp_path / "s.csv").read_text().splitlines()
+    assert written[0] == "cusip_id,trd_exctn_dt,clean_price,volume,transaction_number" and len(written) == 1001
+    assert [line.split(",")[:2] for line in written[1:]] == [[r.cusip_id, str(r.trd_exctn_dt)] for r in panel.orderBy("cusip_id", "trd_exctn_dt").collect()]
+    assert sorted(map(repr, read_panel_csv(spark, f"{tmp_path}/s.csv").select("sample", *panel.columns[1:]).collect())) == sorted(map(repr, panel.collect()))
