@@ -6,7 +6,7 @@ per micro-batch (a replayed batch overwrites its own output) and derive results
 
 * reconciliation logs post-cutover trades (the pending trades) and the match keys of cancels
   and reversals; the reconciled trades are those with no matching key, one window over both;
-* the panel reconciles only the execution dates that a batch has reports for, and revises only
+* the panel reconciles only the bond-days that a batch has reports for, and revises only
   the bond-days that these can change through the price screens, updating them in place and
   dropping vanished ones.
 """
@@ -21,12 +21,15 @@ from bondtape.operators import prices
 from bondtape.operators.daily import PANEL_COLUMNS
 from bondtape.operators.prices import BOND_DAY
 from bondtape.plans.enhanced import panel_from_filtered, tiebreak, transactions_from_reports
-from bondtape.sources.calendar import window_members
+from bondtape.sources.calendar import day_places
 from bondtape.sources.stage import checkpoint_root, found_paths, path_exists
 from bondtape.sources.tables import CUTOVER, ENHANCED_SCHEMA, typed_reports
 
 TIME_COLUMNS = ("trd_exctn_tm", "trd_rpt_tm")
 
+# What the price screens and the panel look at in a trade.
+SCREENED_COLUMNS = [*BOND_DAY, "trd_exctn_tm", "msg_seq_nb", "rptd_pr", "entrd_vol_qt", "wis_fl", "spcl_trd_fl", "trdg_mkt_cd"]
+
 
 def report_schema() -> str:
     return ", ".join(f"{name} {kind}" for name, kind in ENHANCED_SCHEMA.items())
@@ -81,10 +84,10 @@ def reconciled_trades(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily panel
 
 
-def _write_dated(df: DataFrame, path: str, dynamic: bool = False) -> None:
-    """One file for each execution date. ``dynamic`` replaces the dates that ``df`` has, else the whole folder goes."""
+def _write_dated(df: DataFrame, path: str, dynamic: bool = False, parts: tuple[str, ...] = ()) -> None:
+    """One file for each execution date. ``dynamic`` replaces the dates, or their ``parts``, that ``df`` has, else the whole folder goes."""
     writer = df.repartition("trd_exctn_dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    writer.partitionBy("trd_exctn_dt").parquet(path)
+    writer.partitionBy("trd_exctn_dt", *parts).parquet(path)
 
 
 def _replace_dates(df: DataFrame, path: str, dates: DataFrame) -> None:
@@ -93,58 +96,66 @@ def _replace_dates(df: DataFrame, path: str, dates: DataFrame) -> None:
 
 
 def _on_dates(df: DataFrame, bond_days: DataFrame) -> DataFrame:
-    """The rows of ``bond_days``, read from no other dates; at most every day of the calendar reaches the driver."""
-    dates = [r[0] for r in bond_days.select("trd_exctn_dt").distinct().collect()]
-    return df.filter(F.col("trd_exctn_dt").isin(dates)).join(bond_days, BOND_DAY, "left_semi")
+    """The rows of ``df`` on the dates of ``bond_days``; at most every day of the calendar reaches the driver."""
+    return df.filter(F.col("trd_exctn_dt").isin([r[0] for r in bond_days.select("trd_exctn_dt").distinct().collect()]))
+
 
+def reached_days(days: DataFrame, calendar: DataFrame, half_width: int = 4) -> DataFrame:
+    """The bond-days needed to revise all that the ``_changed`` ones among ``days`` can change.
 
-def _with_neighbours(days: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``chosen`` and the bond-days right before and after them among ``days``."""
-    rows = days.withColumn("_chosen", F.lit(False)).unionByName(chosen.withColumn("_chosen", F.lit(True))).groupBy(*BOND_DAY).agg(F.max("_chosen").alias("_chosen"))
-    by_bond = Window.partitionBy("cusip_id").orderBy("trd_exctn_dt")
-    near = F.col("_chosen") | F.lag("_chosen", 1, False).over(by_bond) | F.lead("_chosen", 1, False).over(by_bond)
-    return rows.withColumn("_near", near).filter("_near").select(*BOND_DAY)
+    ``_revised`` marks those whose panel row can change: the price screens look at the bond's trades right
+    before and after, then at all within ``half_width`` trading days. ``_around`` marks those whose prices the
+    medians of the revised ones are made of; the spike filter needs the days next to these as well. A bond has
+    one row a date, and all steps run on one partitioning by bond.
+    """
+    by_date, by_place = Window.partitionBy("cusip_id").orderBy("trd_exctn_dt"), Window.partitionBy("cusip_id").orderBy("_at")
+    beside = lambda flag: F.col(flag) | F.lag(flag, 1, False).over(by_date) | F.lead(flag, 1, False).over(by_date)
+    within = lambda flag: F.col(flag) | F.max(flag).over(by_place.rangeBetween(-2 * half_width, 2 * half_width))
+    placed = days.join(F.broadcast(day_places(calendar, half_width).drop("_has_window")), "trd_exctn_dt", "left").repartition("cusip_id")
+    marked = placed.withColumn("_moved", beside("_changed")).withColumn("_revised", within("_moved")).withColumn("_around", within("_revised"))
+    return marked.withColumn("_needed", beside("_around")).filter("_needed").drop("_at", "_changed", "_moved", "_needed")
 
 
 def panel_batch(raw: DataFrame, out_dir: str, batch_id: int, calendar: DataFrame) -> None:
     """Logs a batch's reports and revises the bond-days of the panel that they can change.
 
-    All reconciliation stays within a bond's execution date, so only the dates that the batch names are
-    reconciled anew. The spike filter looks at the trades before and after, which can lie on the bond's
-    neighbouring days, and the medians reach over some trading days more. Everything is derived from the logs
-    of reports and revisions, where a repeated batch replaces its own part, so it may stop at any point.
+    All reconciliation stays within a bond's execution date, so only the bond-days that the batch names are
+    reconciled anew. Their trades are logged too, and a bond-day's latest ones count. The spike filter looks at
+    the trades before and after, which can lie on the bond's neighbouring days, and the medians reach over some
+    trading days more. Everything is derived from the logs of reports, trades and revisions, where a repeated
+    batch replaces its own part, so it may stop at any point.
     """
     spark = raw.sparkSession
     read = lambda name: spark.read.parquet(f"{out_dir}/{name}")
-    members = window_members(calendar)
     _write_dated(raw.filter("cusip_id <> '' AND trd_exctn_dt IS NOT NULL"), f"{out_dir}/reports/batch_id={batch_id}")
     if not found_paths(spark, f"{out_dir}/reports/batch_id={batch_id}/trd_exctn_dt=*"):
         return
 
-    changed = read(f"reports/batch_id={batch_id}").select(*BOND_DAY).distinct().checkpoint()
-    dates = changed.select("trd_exctn_dt").distinct()
-    log = read("reports").filter((F.col("batch_id") <= batch_id) & F.col("trd_exctn_dt").isin([r[0] for r in dates.collect()])).drop("batch_id")
-    _replace_dates(transactions_from_reports(typed_reports(log, ENHANCED_SCHEMA, TIME_COLUMNS)), f"{out_dir}/trades", dates)
-
-    trades = read("trades").filter("cusip_id IS NOT NULL")
-    days = trades.select(*BOND_DAY).distinct().checkpoint()
-    moved = _with_neighbours(days, changed)
-    anchors = moved.join(members, moved["trd_exctn_dt"] == members["member_date"]).select("cusip_id", F.col("anchor_date").alias("trd_exctn_dt"))
-    revised = anchors.join(days, BOND_DAY, "left_semi").unionByName(moved).distinct().checkpoint()
-    around = revised.join(members, revised["trd_exctn_dt"] == members["anchor_date"]).select("cusip_id", F.col("member_date").alias("trd_exctn_dt"))
-    around = around.unionByName(revised).join(days, BOND_DAY, "left_semi").distinct().checkpoint()
-
-    kept = prices.drop_price_spikes(_on_dates(trades, _with_neighbours(days, around).checkpoint()), tiebreak())
-    kept = kept.join(around, BOND_DAY, "left_semi").checkpoint()
+    reports = read(f"reports/batch_id={batch_id}")
+    changed = reports.select(*BOND_DAY).distinct().checkpoint()
+    earlier = _on_dates(read("reports").filter(F.col("batch_id") < batch_id).drop("batch_id"), changed)
+    reports = reports.unionByName(earlier.join(changed, BOND_DAY, "left_semi").checkpoint())
+    trades = transactions_from_reports(typed_reports(reports, ENHANCED_SCHEMA, TIME_COLUMNS)).withColumn("_traded", F.lit(True))
+    # A changed bond-day left without trades is logged with one row that is none.
+    trades = changed.join(trades, BOND_DAY, "left").withColumns({"_traded": F.col("_traded").isNotNull(), "batch_id": F.lit(batch_id)})
+    _write_dated(trades, f"{out_dir}/trades", dynamic=True, parts=("batch_id",))
+
+    logged = read("trades").filter(F.col("batch_id") <= batch_id).select("batch_id", "_traded", *SCREENED_COLUMNS)
+    days = logged.groupBy(*BOND_DAY).agg(F.max(F.struct("batch_id", "_traded")).alias("_last")).select(*BOND_DAY, "_last.*")
+    days = days.withColumn("_changed", F.col("batch_id") == batch_id).filter("_traded OR _changed").drop("_traded")
+    reached = reached_days(days, calendar).checkpoint()
+    revised = reached.filter("_revised").select(*BOND_DAY)
+
+    latest = _on_dates(logged.filter("_traded"), reached).join(reached, [*BOND_DAY, "batch_id"]).drop("batch_id", "_traded", "_revised")
+    kept = prices.drop_price_spikes(latest, tiebreak()).filter("_around").drop("_around").checkpoint()
     panel = panel_from_filtered(prices.drop_median_outliers(kept, calendar)).select(*PANEL_COLUMNS)
     # A revised bond-day without trades is logged with no count.
     _write_dated(revised.join(panel, BOND_DAY, "left"), f"{out_dir}/revisions/batch_id={batch_id}")
 
-    dates = revised.select("trd_exctn_dt").distinct()
-    log = read("revisions").filter((F.col("batch_id") <= batch_id) & F.col("trd_exctn_dt").isin([r[0] for r in dates.collect()]))
+    log = _on_dates(read("revisions").filter(F.col("batch_id") <= batch_id), revised)
     values = F.struct(*(c for c in PANEL_COLUMNS if c not in BOND_DAY))
-    latest = log.groupBy(*BOND_DAY).agg(F.max_by(values, "batch_id").alias("_latest")).select(*BOND_DAY, "_latest.*")
-    _replace_dates(latest.filter("transaction_number IS NOT NULL"), f"{out_dir}/panel", dates)
+    rows = log.groupBy(*BOND_DAY).agg(F.max_by(values, "batch_id").alias("_latest")).select(*BOND_DAY, "_latest.*")
+    _replace_dates(rows.filter("transaction_number IS NOT NULL"), f"{out_dir}/panel", revised.select("trd_exctn_dt").distinct())
 
 
 def run_panel(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, calendar: DataFrame, files_per_batch: int = 1) -> None:

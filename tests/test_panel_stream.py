@@ -1,5 +1,6 @@
 """The panel kept by a stream equals the batch panel, whatever the order in which reports arrive."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -37,3 +38,24 @@ def test_late_day_revises_only_what_it_can_change(spark, data_dir, tmp_path):
     # A batch that is repeated after a stop changes nothing.
     enhanced_stream.panel_batch(reports.where(late), folders[1], 1, calendar)
     assert rows(enhanced_stream.current_panel(spark, folders[1])) == rows(panel)
+
+
+def test_late_report_reconciles_only_its_own_bond_day(spark, tmp_path):
+    start, out = dt.date(2012, 3, 1), str(tmp_path)
+    calendar = spark.createDataFrame([(start + dt.timedelta(n), True, n + 1) for n in range(20)], "cal_date date, is_trading_day boolean, trading_index int")
+
+    def report(bond, number, status, day=8):
+        codes = {name: "" for name, kind in ENHANCED_SCHEMA.items() if kind == "string"}
+        at = {"trd_exctn_dt": start + dt.timedelta(8), "trd_rpt_dt": start + dt.timedelta(day), "trd_exctn_tm": "100000", "trd_rpt_tm": "100100"}
+        return codes | at | {"cusip_id": bond, "msg_seq_nb": number, "trc_st": status, "rptd_pr": 100.0, "entrd_vol_qt": 1000.0, "rpt_side_cd": "S", "cntra_mp_id": "C"}
+
+    def arrive(batch_id, *reports):
+        schema = ", ".join(f"{name} {kind}" for name, kind in ENHANCED_SCHEMA.items())
+        enhanced_stream.panel_batch(spark.createDataFrame([tuple(r.get(c) for c in ENHANCED_SCHEMA) for r in reports], schema), out, batch_id, calendar)
+        return sorted((r["cusip_id"], r["transaction_number"]) for r in enhanced_stream.current_panel(spark, out).collect())
+
+    assert arrive(0, report("A", 1, "T"), report("B", 2, "T"), report("C", 3, "T")) == [("A", 1), ("B", 1), ("C", 1)]
+    # One more trade of A, and a cancel that takes the only trade of B.
+    assert arrive(1, report("A", 4, "T", day=9), report("B", 2, "X", day=9)) == [("A", 2), ("C", 1)]
+    logged = spark.read.parquet(f"{out}/trades").where("batch_id = 1")
+    assert {r[0] for r in logged.select("cusip_id").collect()} == {"A", "B"}
